@@ -284,8 +284,9 @@ def with_search_radius(requests: DataFrame, radius_km: float | None = None,
     return requests.withColumn("radius_km", expr)
 
 
-def _first_radius(places: DataFrame, k: int, zero_is_missing: bool = True) -> float:
-    """A first search radius likely to hold k places around a typical request.
+def _density_radius(places: DataFrame, k: int, zero_is_missing: bool = True
+                    ) -> tuple[float, int]:
+    """(radius, usable places): a first search radius likely to hold k places.
 
     From the places' count and bounding box (one small aggregate): the radius
     of a circle holding k places at average density, doubled for slack.
@@ -295,17 +296,17 @@ def _first_radius(places: DataFrame, k: int, zero_is_missing: bool = True) -> fl
                      F.max("latitude").alias("n_"), F.min("longitude").alias("w"),
                      F.max("longitude").alias("e")).first()
     if not row or not row["n"]:
-        return 1.0
+        return 1.0, 0
     mid = math.radians((row["s"] + row["n_"]) / 2)
     h = max((row["n_"] - row["s"]) * KM_PER_DEGREE, 1.0)
     w = max((row["e"] - row["w"]) * KM_PER_DEGREE * math.cos(mid), 1.0)
     r = 2 * math.sqrt(k * h * w / (math.pi * row["n"]))
-    return max(0.1, round(r, 2))
+    return max(0.1, round(r, 2)), int(row["n"])
 
 
 def nearest_places(requests: DataFrame, places: DataFrame, k: int = 1000,
                    place_columns=RANK_COLUMNS, first_radius_km: float | None = None,
-                   growth: float = 2.0, checkpoint=None) -> DataFrame:
+                   growth: float = 2.0, materialize=None) -> DataFrame:
     """Each request's k nearest places within its own radius, ranked from 1.
 
     Equal to ranking every pair of radius_join, but searched in rounds of
@@ -315,20 +316,24 @@ def nearest_places(requests: DataFrame, places: DataFrame, k: int = 1000,
     beyond r_i, rounds to at least r_i, and can neither enter the top k nor
     tie with it. A request whose own radius is reached is settled as is.
     Only unsettled requests go to the next round, so dense areas never
-    measure the far places at all.
+    measure the far places at all. When k is a large share of all places
+    (a quarter or more), rounds cannot save much and one pass is used.
 
     `requests` needs request_id, lat, lon, radius_km and category.
-    `checkpoint`, when given, materializes each round's top-k rows (at most
-    k per pending request) so that the settled rows and the next round's
-    request set read them once instead of recomputing the round's join;
-    pass DataFrame.checkpoint for reliable storage.
+    `materialize`, when given, stores each round's top-k rows (at most k
+    per pending request) and returns them read back, so that the settled
+    rows and the next round's request set read them once instead of
+    recomputing the round's join.
     """
+    one_pass = False
     if first_radius_km is None:
-        first_radius_km = _first_radius(places, k)
+        first_radius_km, n = _density_radius(places, k)
+        one_pass = k * 4 >= n
     max_r = requests.agg(F.max("radius_km")).first()[0]
-    if max_r is None:
+    if max_r is None or one_pass or first_radius_km >= max_r:
+        cell = choose_cell_deg(min(float(max_r or 30.0), 30.0))
         return rank_per_request(radius_join(requests, places, place_columns=place_columns,
-                                            cell_deg=1.0), k)
+                                            cell_deg=cell, keep_keys=True), k)
     radii = []
     r = float(first_radius_km)
     while r < max_r:
@@ -344,11 +349,11 @@ def nearest_places(requests: DataFrame, places: DataFrame, k: int = 1000,
         pairs = radius_join(step, places, cell_deg=choose_cell_deg(r),
                             place_columns=place_columns, keep_keys=True)
         top = rank_per_request(pairs, k)
-        if checkpoint is not None and not last:
-            top = checkpoint(top)
         if last:
             settled_parts.append(top)
             break
+        if materialize is not None:
+            top = materialize(top)
         kth = top.where(F.col("rank") == k).select("request_id", "distance_km")
         done_ids = (pending.select("request_id", "_own")
                     .join(kth, "request_id", "left")
@@ -356,6 +361,8 @@ def nearest_places(requests: DataFrame, places: DataFrame, k: int = 1000,
                     .select("request_id"))
         settled_parts.append(top.join(done_ids, "request_id", "left_semi"))
         pending = pending.join(done_ids, "request_id", "left_anti")
+        if materialize is not None:
+            pending = materialize(pending)
     out = settled_parts[0]
     for p in settled_parts[1:]:
         out = out.unionByName(p)
@@ -364,8 +371,8 @@ def nearest_places(requests: DataFrame, places: DataFrame, k: int = 1000,
 
 def widening_topk(requests: DataFrame, places: DataFrame, k: int = 20,
                   radius_km: float = 100.0, first_radius_km: float | None = None,
-                  growth: float = 2.0, checkpoint=None) -> DataFrame:
+                  growth: float = 2.0, materialize=None) -> DataFrame:
     """Top-k places per request within one radius for all, searched in rounds."""
     return nearest_places(requests.withColumn("radius_km", F.lit(float(radius_km))), places,
                           k=k, first_radius_km=first_radius_km, growth=growth,
-                          checkpoint=checkpoint)
+                          materialize=materialize)

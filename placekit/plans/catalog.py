@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import curate, grounding, prepare, profile, reports, spatial
 from ..operators.requests import NEARBY, RECOMMEND, latest_histories, parse_requests
 from ..schemas import PROCESSED_COLUMNS
-from ..session import checkpoint_root, work_folder
+from ..session import work_folder
 from ..sources import csv_files, raw_load
 from ..sources.tables import read_table
 from . import jobs, layers
@@ -166,9 +166,17 @@ def radius_join(spark: SparkSession, folder: str) -> DataFrame:
     return _pairs(spark, folder).select("request_id", "poi_id", "distance_km")
 
 
-def _checkpoint(spark: SparkSession):
-    checkpoint_root(spark)
-    return lambda df: df.checkpoint(eager=True)
+def _materializer(spark: SparkSession):
+    """Stores a DataFrame as Parquet in a fresh shared folder and reads it back."""
+    root = work_folder(spark, "stage")
+    count = [0]
+
+    def store(df: DataFrame) -> DataFrame:
+        count[0] += 1
+        path = f"{root}/{count[0]}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+    return store
 
 
 def ranked_places(spark: SparkSession, folder: str, k: int = 1000,
@@ -179,7 +187,7 @@ def ranked_places(spark: SparkSession, folder: str, k: int = 1000,
     if endpoint is not None:
         reqs = reqs.where(F.col("endpoint") == endpoint)
     return spatial.nearest_places(reqs, serving_pois(spark, folder), k=k,
-                                  place_columns=columns, checkpoint=_checkpoint(spark))
+                                  place_columns=columns, materialize=_materializer(spark))
 
 
 def nearest_per_request(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,7 +204,7 @@ def widening_radius_topk(spark: SparkSession, folder: str, k: int = 20,
                          radius_km: float = 100.0) -> DataFrame:
     reqs = typed_requests(spark, folder)
     out = spatial.widening_topk(reqs, serving_pois(spark, folder), k=k, radius_km=radius_km,
-                                checkpoint=_checkpoint(spark))
+                                materialize=_materializer(spark))
     return out.select(*spatial.NEAREST_COLUMNS)
 
 

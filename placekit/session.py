@@ -61,3 +61,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one job run."""
     return f"{checkpoint_root(spark)}/placekit/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, path: str):
+    """Stores a DataFrame as Parquet at `path` (a shared folder) and reads it back.
+
+    Cuts the lineage: later steps read the stored rows instead of
+    recomputing them, and a lost executor costs a re-read, not a recompute.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

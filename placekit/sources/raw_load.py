@@ -71,27 +71,24 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
 
 
 def load_raw_files(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
-    """Appends the good records of files not loaded before; quarantines the rest.
-
-    `target` is a folder holding rows/, rejects/ and manifest/. Rows of one
-    run go under load_id=<fresh id>; the manifest gets (file_name, load_id)
-    only after rows and rejects are written. Readers see only committed
-    loads, so a crash between the two writes leaves no trace, and the next
-    run loads those files again under a new id. Returns the raw table with
-    every committed load.
+    """Appends the records of files not loaded before; quarantines the bad ones.
+
+    `target` is a folder holding records/ and manifest/. One run parses the
+    new files once and writes every record, good or bad (with its reason),
+    under records/load_id=<fresh id>; the manifest gets (file_name,
+    load_id) only after that write succeeded. Readers see only committed
+    loads, so a crash before the manifest write leaves no trace, and the
+    next run loads those files again under a new id. Returns the raw rows
+    of every committed load.
     """
     manifest_path = f"{target}/manifest"
     loaded = _read_or_empty(spark, manifest_path, "file_name string, load_id string")
     fresh = lines.join(loaded.select("file_name").distinct(), "file_name", "left_anti")
     load_id = uuid.uuid4().hex
-    parsed = parse_records(fresh).withColumn("load_id", F.lit(load_id))
-    # Materialize the parse once so rows and rejects come from the same records.
-    parsed = parsed.checkpoint(eager=True)
-    good_records(parsed).withColumn("load_id", F.lit(load_id)).write.mode("append") \
-        .partitionBy("load_id").parquet(f"{target}/rows")
-    rejected_records(parsed).withColumn("load_id", F.lit(load_id)).write.mode("append") \
-        .partitionBy("load_id").parquet(f"{target}/rejects")
-    (fresh.select("file_name").distinct().withColumn("load_id", F.lit(load_id))
+    (parse_records(fresh).withColumn("load_id", F.lit(load_id))
+     .write.mode("append").partitionBy("load_id").parquet(f"{target}/records"))
+    files = spark.read.parquet(f"{target}/records/load_id={load_id}").select("file_name")
+    (files.distinct().withColumn("load_id", F.lit(load_id))
      .write.mode("append").parquet(manifest_path))
     return committed(spark, target, "rows")
 
@@ -104,9 +101,10 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def committed(spark: SparkSession, target: str, part: str) -> DataFrame:
-    """Rows (part='rows') or rejects (part='rejects') of every committed load."""
+def committed(spark: SparkSession, target: str, part: str = "rows") -> DataFrame:
+    """Good rows (part='rows') or rejects (part='rejects') of every committed load."""
     manifest = _read_or_empty(spark, f"{target}/manifest", "file_name string, load_id string")
     ids = manifest.select("load_id").distinct()
-    data = spark.read.parquet(f"{target}/{part}")
-    return data.join(F.broadcast(ids), "load_id", "left_semi").drop("load_id")
+    records = spark.read.parquet(f"{target}/records")
+    records = records.join(F.broadcast(ids), "load_id", "left_semi")
+    return good_records(records) if part == "rows" else rejected_records(records)
