@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.geo import KM_PER_DEGREE, haversine_km, lat_half_span_deg, lon_half_span_deg
 from ..functions.rules import TWIN_CITIES, Region
 from ..schemas import SERVING_COLUMNS
+from ..session import parquet_store
 
 # Grid cell sizes in degrees; each divides 360 so the longitude grid wraps cleanly.
 CELL_SIZES = (0.01, 0.02, 0.025, 0.05, 0.1, 0.125, 0.2, 0.25, 0.5, 1.0, 2.0, 2.5, 5.0, 10.0)
@@ -320,10 +321,11 @@ def nearest_places(requests: DataFrame, places: DataFrame, k: int = 1000,
     (a quarter or more), rounds cannot save much and one pass is used.
 
     `requests` needs request_id, lat, lon, radius_km and category.
-    `materialize`, when given, stores each round's top-k rows (at most k
-    per pending request) and returns them read back, so that the settled
-    rows and the next round's request set read them once instead of
-    recomputing the round's join.
+    `materialize` stores each round's top-k rows (at most k per pending
+    request) and the requests still pending, and returns them read back, so
+    later rounds read them instead of recomputing earlier rounds' joins (the
+    plan would otherwise grow with every round). By default they go to a
+    fresh folder under the session's shared checkpoint folder.
     """
     one_pass = False
     if first_radius_km is None:
@@ -340,6 +342,8 @@ def nearest_places(requests: DataFrame, places: DataFrame, k: int = 1000,
         radii.append(round(r, 2))
         r *= growth
     radii.append(float(max_r))
+    if materialize is None:
+        materialize = parquet_store(requests.sparkSession, "nearest-rounds")
 
     settled_parts = []
     pending = requests.withColumn("_own", F.col("radius_km"))
@@ -352,17 +356,14 @@ def nearest_places(requests: DataFrame, places: DataFrame, k: int = 1000,
         if last:
             settled_parts.append(top)
             break
-        if materialize is not None:
-            top = materialize(top)
+        top = materialize(top)
         kth = top.where(F.col("rank") == k).select("request_id", "distance_km")
         done_ids = (pending.select("request_id", "_own")
                     .join(kth, "request_id", "left")
                     .where((F.col("_own") <= F.lit(r)) | (F.col("distance_km") < F.lit(r)))
                     .select("request_id"))
         settled_parts.append(top.join(done_ids, "request_id", "left_semi"))
-        pending = pending.join(done_ids, "request_id", "left_anti")
-        if materialize is not None:
-            pending = materialize(pending)
+        pending = materialize(pending.join(done_ids, "request_id", "left_anti"))
     out = settled_parts[0]
     for p in settled_parts[1:]:
         out = out.unionByName(p)

@@ -166,19 +166,6 @@ def radius_join(spark: SparkSession, folder: str) -> DataFrame:
     return _pairs(spark, folder).select("request_id", "poi_id", "distance_km")
 
 
-def _materializer(spark: SparkSession):
-    """Stores a DataFrame as Parquet in a fresh shared folder and reads it back."""
-    root = work_folder(spark, "stage")
-    count = [0]
-
-    def store(df: DataFrame) -> DataFrame:
-        count[0] += 1
-        path = f"{root}/{count[0]}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-    return store
-
-
 def ranked_places(spark: SparkSession, folder: str, k: int = 1000,
                   endpoint: str | None = None, radius_km: float | None = None,
                   columns=spatial.RANK_COLUMNS) -> DataFrame:
@@ -187,7 +174,7 @@ def ranked_places(spark: SparkSession, folder: str, k: int = 1000,
     if endpoint is not None:
         reqs = reqs.where(F.col("endpoint") == endpoint)
     return spatial.nearest_places(reqs, serving_pois(spark, folder), k=k,
-                                  place_columns=columns, materialize=_materializer(spark))
+                                  place_columns=columns)
 
 
 def nearest_per_request(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,8 +190,7 @@ def nearby_responses(spark: SparkSession, folder: str) -> DataFrame:
 def widening_radius_topk(spark: SparkSession, folder: str, k: int = 20,
                          radius_km: float = 100.0) -> DataFrame:
     reqs = typed_requests(spark, folder)
-    out = spatial.widening_topk(reqs, serving_pois(spark, folder), k=k, radius_km=radius_km,
-                                materialize=_materializer(spark))
+    out = spatial.widening_topk(reqs, serving_pois(spark, folder), k=k, radius_km=radius_km)
     return out.select(*spatial.NEAREST_COLUMNS)
 
 

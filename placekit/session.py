@@ -71,3 +71,15 @@ def materialize(df, path: str):
     """
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def parquet_store(spark: SparkSession, name: str):
+    """A function that stores DataFrames under one fresh shared folder, one
+    sub-folder per call, and returns each read back."""
+    root = work_folder(spark, name)
+    count = [0]
+
+    def store(df):
+        count[0] += 1
+        return materialize(df, f"{root}/{count[0]}")
+    return store

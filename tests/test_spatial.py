@@ -52,7 +52,7 @@ def brute_pairs(spark, requests, places, zero_is_missing=True):
         pl = pl.where((F.col("latitude") != 0) & (F.col("longitude") != 0))
     j = requests.crossJoin(pl)
     d = haversine_km(F.col("lat"), F.col("lon"), F.col("latitude"), F.col("longitude"))
-    j = j.where((F.col("category") == F.col("cat")) | (F.col("req_cat") == "ALL"))
+    j = j.where((F.col("req_cat") == F.col("cat")) | (F.col("req_cat") == "ALL"))
     return (j.withColumn("_d", d).where(F.col("_d") <= F.col("radius_km"))
             .select("request_id", "poi_id", F.round("_d", 2).alias("distance_km")))
 
