@@ -285,12 +285,12 @@ def with_search_radius(requests: DataFrame, radius_km: float | None = None,
     return requests.withColumn("radius_km", expr)
 
 
-def _density_radius(places: DataFrame, k: int, zero_is_missing: bool = True
-                    ) -> tuple[float, int]:
+def _density_radius(places: DataFrame, k: int, zero_is_missing: bool = True,
+                    slack: float = 1.0) -> tuple[float, int]:
     """(radius, usable places): a first search radius likely to hold k places.
 
     From the places' count and bounding box (one small aggregate): the radius
-    of a circle holding k places at average density, doubled for slack.
+    of a circle holding k places at average density, times `slack`.
     """
     usable = places.where(_usable(F.col("latitude"), F.col("longitude"), zero_is_missing))
     row = usable.agg(F.count(F.lit(1)).alias("n"), F.min("latitude").alias("s"),
@@ -301,13 +301,13 @@ def _density_radius(places: DataFrame, k: int, zero_is_missing: bool = True
     mid = math.radians((row["s"] + row["n_"]) / 2)
     h = max((row["n_"] - row["s"]) * KM_PER_DEGREE, 1.0)
     w = max((row["e"] - row["w"]) * KM_PER_DEGREE * math.cos(mid), 1.0)
-    r = 2 * math.sqrt(k * h * w / (math.pi * row["n"]))
+    r = slack * math.sqrt(k * h * w / (math.pi * row["n"]))
     return max(0.1, round(r, 2)), int(row["n"])
 
 
 def nearest_places(requests: DataFrame, places: DataFrame, k: int = 1000,
                    place_columns=RANK_COLUMNS, first_radius_km: float | None = None,
-                   growth: float = 2.0, materialize=None) -> DataFrame:
+                   growth: float = 1.5, materialize=None) -> DataFrame:
     """Each request's k nearest places within its own radius, ranked from 1.
 
     Equal to ranking every pair of radius_join, but searched in rounds of
