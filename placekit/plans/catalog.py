@@ -194,6 +194,12 @@ def widening_radius_topk(spark: SparkSession, folder: str, k: int = 20,
     return out.select(*spatial.NEAREST_COLUMNS)
 
 
+def request_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Request bodies the service could not accept, with the reason."""
+    from ..operators.requests import rejected_requests
+    return rejected_requests(read_table(spark, folder, "request_log"))
+
+
 def latest_session_histories(spark: SparkSession, folder: str) -> DataFrame:
     return latest_histories(typed_requests(spark, folder))
 
