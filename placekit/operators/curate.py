@@ -248,3 +248,24 @@ def city_pois(processed: DataFrame, city: str | None, category: str | None = "AL
     if category != "ALL":
         cond = cond & (F.col("category") == F.lit(category))
     return processed.where(cond).select(*CITY_COLUMNS)
+
+
+def register_city_function(processed: DataFrame, function_name: str = "city_pois",
+                           view_name: str = "processed_places") -> None:
+    """Makes city_pois callable from SQL as a table function.
+
+    After this, `SELECT * FROM city_pois('Saint Paul', 'Food & Drink')` (the
+    category defaults to 'ALL') returns the same rows as city_pois(). The
+    arguments are bound as values, and a NULL argument selects nothing.
+    """
+    spark = processed.sparkSession
+    processed.createOrReplaceTempView(view_name)
+    types = dict(processed.select(*CITY_COLUMNS).dtypes)
+    out = ", ".join(f"{c} {types[c].upper()}" for c in CITY_COLUMNS)
+    cols = ", ".join(CITY_COLUMNS)
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {function_name}("
+        f"input_city STRING, input_category STRING DEFAULT 'ALL') "
+        f"RETURNS TABLE ({out}) "
+        f"RETURN SELECT {cols} FROM {view_name} "
+        f"WHERE city = input_city AND (input_category = 'ALL' OR category = input_category)")

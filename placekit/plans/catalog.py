@@ -120,7 +120,10 @@ def cuisine_venues(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_pois(spark: SparkSession, folder: str, city: str = "Minneapolis",
               category: str = "ALL") -> DataFrame:
-    return curate.city_pois(processed_layer(spark, folder), city, category)
+    """The city table function, called through SQL with bound arguments."""
+    curate.register_city_function(processed_layer(spark, folder))
+    return spark.sql("SELECT * FROM city_pois(:city, :category)",
+                     args={"city": city, "category": category})
 
 
 def city_listing(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,11 +85,11 @@ def load_raw_files(spark: SparkSession, lines: DataFrame, target: str) -> DataFr
     loaded = _read_or_empty(spark, manifest_path, "file_name string, load_id string")
     fresh = lines.join(loaded.select("file_name").distinct(), "file_name", "left_anti")
     load_id = uuid.uuid4().hex
-    (parse_records(fresh).withColumn("load_id", F.lit(load_id))
-     .write.mode("append").partitionBy("load_id").parquet(f"{target}/records"))
-    files = spark.read.parquet(f"{target}/records/load_id={load_id}").select("file_name")
-    (files.distinct().withColumn("load_id", F.lit(load_id))
-     .write.mode("append").parquet(manifest_path))
+    files = fresh.select("file_name").distinct()
+    if files.limit(1).count():
+        (parse_records(fresh).withColumn("load_id", F.lit(load_id))
+         .write.mode("append").partitionBy("load_id").parquet(f"{target}/records"))
+        files.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(manifest_path)
     return committed(spark, target, "rows")
 
 

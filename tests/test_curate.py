@@ -146,3 +146,14 @@ def test_processed_matches_reference_sql(spark, sf001):
     want = duck(sf001, PROCESSED_ROWS_SQL)
     assert norm_rows(got, got.columns) == norm_rows(want, got.columns)
 
+
+
+def test_city_function_from_sql_matches_dataframe(spark, sf0001):
+    from placekit.plans import catalog
+    processed = catalog.processed_layer(spark, sf0001)
+    curate.register_city_function(processed)
+    for city, cat in (("Minneapolis", "ALL"), ("Saint Paul", "Food & Drink")):
+        via_sql = spark.sql("SELECT * FROM city_pois(:c, :k)", args={"c": city, "k": cat})
+        direct = curate.city_pois(processed, city, cat)
+        assert via_sql.exceptAll(direct).count() == 0 and direct.exceptAll(via_sql).count() == 0
+    assert spark.sql("SELECT * FROM city_pois('Minneapolis', NULL)").count() == 0
