@@ -113,8 +113,12 @@ def nearby_pois(serving: DataFrame, lat: float = TWIN_CITIES.default_lat,
     d = haversine_km(F.lit(float(lat)), F.lit(float(lon)), F.col("latitude"), F.col("longitude"))
     cand = (cand.withColumn("_d", d).where(F.col("_d") <= F.lit(float(radius_km)))
             .withColumn("distance_km", F.round("_d", 2)).drop("_d"))
-    top = cand.orderBy(*rank_order()).limit(limit)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*rank_order())).cast("int"))
+    # Rows tied on the ranking keys are ordered by their remaining columns, so
+    # the cut and the numbering are deterministic.
+    rest = [c for c in SERVING_COLUMNS if c not in ("poi_id", "name", "data_quality_score")]
+    order = [*rank_order(), *[F.asc_nulls_last(c) for c in rest]]
+    top = cand.orderBy(*order).limit(limit)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", *SERVING_COLUMNS, "distance_km")
 
 

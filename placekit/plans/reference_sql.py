@@ -203,8 +203,15 @@ serving AS (SELECT * FROM processed WHERE latitude IS NOT NULL AND longitude IS
 cand AS (
   SELECT p.*, """ + _HAVERSINE.format(lat="44.9778", lon="-93.2650") + """ AS d
   FROM serving p WHERE p.latitude <> 0 AND p.longitude <> 0)
-SELECT CAST(row_number() OVER (ORDER BY round(d, 2), data_quality_score DESC, poi_id, name
-                               NULLS LAST) AS INTEGER) AS rank,
+SELECT CAST(row_number() OVER (ORDER BY round(d, 2), data_quality_score DESC, poi_id NULLS LAST,
+                               name NULLS LAST, category NULLS LAST, sub_category_1 NULLS LAST,
+                               sub_category_2 NULLS LAST, ethnicity_reference NULLS LAST,
+                               business_type NULLS LAST, full_address NULLS LAST, city NULLS LAST,
+                               postcode NULLS LAST, phone NULLS LAST, website NULLS LAST,
+                               hours_category NULLS LAST, opening_hours NULLS LAST,
+                               is_late_night NULLS LAST, is_wheelchair_accessible NULLS LAST,
+                               city_tier NULLS LAST, geo_quadrant NULLS LAST, latitude NULLS LAST,
+                               longitude NULLS LAST) AS INTEGER) AS rank,
        poi_id, name, category, sub_category_1, sub_category_2, ethnicity_reference,
        business_type, full_address, city, postcode, phone, website, hours_category,
        opening_hours, is_late_night, is_wheelchair_accessible, data_quality_score, city_tier,
