@@ -340,11 +340,15 @@ def nearest_places(requests: DataFrame, places: DataFrame, k: int = 1000,
         cell = choose_cell_deg(min(float(max_r or 30.0), 30.0))
         return rank_per_request(radius_join(requests, places, place_columns=place_columns,
                                             cell_deg=cell, keep_keys=True), k)
+    # Radii grow by growth, then growth^2, growth^3, ...: the first steps are
+    # fine-grained where most requests settle, later ones jump quickly for the
+    # few requests in sparse areas.
     radii = []
-    r = float(first_radius_km)
+    r, step = float(first_radius_km), growth
     while r < max_r:
         radii.append(round(r, 2))
-        r *= growth
+        r *= step
+        step *= growth
     radii.append(float(max_r))
     if materialize is None:
         materialize = parquet_store(requests.sparkSession, "nearest-rounds")

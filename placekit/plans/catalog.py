@@ -171,11 +171,16 @@ def radius_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def ranked_places(spark: SparkSession, folder: str, k: int = 1000,
                   endpoint: str | None = None, radius_km: float | None = None,
-                  columns=spatial.RANK_COLUMNS) -> DataFrame:
-    """Each request's ranked places, carrying the given serving columns."""
+                  columns=spatial.RANK_COLUMNS, only: DataFrame | None = None) -> DataFrame:
+    """Each request's ranked places, carrying the given serving columns.
+
+    `only`, a DataFrame with request_id, restricts the work to those requests.
+    """
     reqs = _search_requests(spark, folder, radius_km)
     if endpoint is not None:
         reqs = reqs.where(F.col("endpoint") == endpoint)
+    if only is not None:
+        reqs = reqs.join(only.select("request_id").distinct(), "request_id", "left_semi")
     return spatial.nearest_places(reqs, serving_pois(spark, folder), k=k,
                                   place_columns=columns)
 
@@ -268,9 +273,14 @@ def recommend_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommend_ranked(spark: SparkSession, folder: str, k: int = 1000,
-                     columns=spatial.RANK_COLUMNS) -> DataFrame:
-    """Ranked places of every accepted recommendation request."""
-    return ranked_places(spark, folder, k=k, endpoint=RECOMMEND, columns=columns)
+                     columns=spatial.RANK_COLUMNS, only: DataFrame | None = None) -> DataFrame:
+    """Ranked places of accepted recommendation requests (all, or those in `only`)."""
+    return ranked_places(spark, folder, k=k, endpoint=RECOMMEND, columns=columns, only=only)
+
+
+def _replied(spark: SparkSession, folder: str) -> DataFrame:
+    """Request ids that have a model reply: grounding needs places for these only."""
+    return read_table(spark, folder, "llm_replies").select("request_id")
 
 
 def build_contexts(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,18 +305,19 @@ def extract_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return grounding.resolve_mentions(extract_mentions(spark, folder),
-                                      recommend_ranked(spark, folder))
+                                      recommend_ranked(spark, folder,
+                                                       only=_replied(spark, folder)))
 
 
 def number_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    ranked = recommend_ranked(spark, folder)
+    ranked = recommend_ranked(spark, folder, only=_replied(spark, folder))
     return grounding.number_recommendations(
         grounding.resolve_mentions(extract_mentions(spark, folder), ranked), ranked)
 
 
 def ground_replies(spark: SparkSession, folder: str) -> DataFrame:
     out = work_folder(spark, "grounding")
-    ranked = recommend_ranked(spark, folder)
+    ranked = recommend_ranked(spark, folder, only=_replied(spark, folder))
     ranked.write.parquet(f"{out}/ranked_places")
     return jobs.ground_replies(spark, read_table(spark, folder, "llm_replies"),
                                spark.read.parquet(f"{out}/ranked_places"), out)
@@ -319,12 +330,13 @@ def match_routes(spark: SparkSession, folder: str) -> DataFrame:
 
 def mentioned_pois(spark: SparkSession, folder: str) -> DataFrame:
     return grounding.mentioned_pois(extract_mentions(spark, folder),
-                                    recommend_ranked(spark, folder))
+                                    recommend_ranked(spark, folder,
+                                                     only=_replied(spark, folder)))
 
 
 def lookup_names(spark: SparkSession, folder: str) -> DataFrame:
     return grounding.lookup_names(extract_mentions(spark, folder),
-                                  recommend_ranked(spark, folder))
+                                  recommend_ranked(spark, folder, only=_replied(spark, folder)))
 
 
 def label_locations(spark: SparkSession, folder: str) -> DataFrame:
