@@ -79,3 +79,23 @@ def test_inferred_read(spark):
     df = csv_files.read_inferred(spark, f"{d}/x.csv")
     assert dict(df.dtypes) == {"id": "bigint", "lat": "double", "name": "string"}
     assert sorted(r.name for r in df.collect()) == ["  b ", "a"]
+
+
+def test_theme_extract_dataset_round_trip(spark):
+    tags = list(EXTRACT_COLUMNS[4:])
+    first = dict.fromkeys(tags)
+    first.update(name=' Café, "Oak" ', amenity="cafe")
+    second = dict.fromkeys(tags)
+    second.update(name="  spaced  ", shop="bakery")
+    rows = [("food_drink", 1, 44.9, -93.2, "node", *[first[t] for t in tags]),
+            ("shops", 2, 45.0, -93.1, "way", *[second[t] for t in tags])]
+    schema = ("theme string, osm_id long, osm_lat double, osm_lon double, osm_type string, "
+              + ", ".join(f"{t} string" for t in tags))
+    df = spark.createDataFrame(rows, schema)
+    out = fresh_dir() + "/extracts"
+    counts = {r.theme: r.rows_written for r in csv_files.write_extracts(df, out).collect()}
+    assert counts == {"food_drink": 1, "shops": 1}
+    back = {r.theme: r for r in csv_files.read_extract_dataset(spark, out).collect()}
+    assert back["food_drink"].name == ' Café, "Oak" ' and back["food_drink"].osm_id == "1"
+    assert back["shops"].name == "  spaced  " and back["shops"].shop == "bakery"
+    assert back["shops"].amenity is None and back["shops"].osm_lat == "45.0"
