@@ -25,6 +25,10 @@ READ_OPTIONS = {
 }
 
 
+# Most per-split rows (file, offset, first id, rows before) that are broadcast.
+MAX_BROADCAST_SPLITS = 1_000_000
+
+
 def _existing(spark: SparkSession, paths) -> list[tuple[int, str]]:
     """(position, path) of the listed paths that exist, via the cluster's file system."""
     jvm = spark.sparkContext._jvm
@@ -54,8 +58,11 @@ def with_line_numbers(df: DataFrame, rank_by_path: dict[str, int] | None = None)
     w = (Window.partitionBy("_file").orderBy("_start")
          .rowsBetween(Window.unboundedPreceding, -1))
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    out = scan.join(F.broadcast(splits.select("_file", "_start", "_first", "_before")),
-                    ["_file", "_start"])
+    splits = splits.select("_file", "_start", "_first", "_before")
+    # One row per split (about one per 128 MB read): broadcast while that stays small.
+    if splits.count() <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    out = scan.join(splits, ["_file", "_start"])
     out = out.withColumn("line_no", (F.col("_mid") - F.col("_first") + F.col("_before") + 1)
                          .cast("long"))
     return out.drop("_start", "_mid", "_first", "_before")
