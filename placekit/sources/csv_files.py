@@ -6,7 +6,7 @@ for a missing value. Reads keep text exactly as written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..schemas import EXTRACT_COLUMNS, EXTRACT_HEADER, EXTRACT_SCHEMA
@@ -41,7 +41,7 @@ def _existing(spark: SparkSession, paths) -> list[tuple[int, str]]:
     return found
 
 
-def with_line_numbers(df: DataFrame, rank_by_path: dict[str, int] | None = None) -> DataFrame:
+def with_line_numbers(df: DataFrame) -> DataFrame:
     """Adds line_no (1-based position among a file's data lines) to a file scan.
 
     Works on splittable files: rows of one split are read in order, so a
@@ -54,7 +54,6 @@ def with_line_numbers(df: DataFrame, rank_by_path: dict[str, int] | None = None)
                      F.monotonically_increasing_id().alias("_mid"))
     splits = scan.groupBy("_file", "_start").agg(F.min("_mid").alias("_first"),
                                                  F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
     w = (Window.partitionBy("_file").orderBy("_start")
          .rowsBetween(Window.unboundedPreceding, -1))
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
