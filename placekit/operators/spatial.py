@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import KM_PER_DEGREE, haversine_km, lat_half_span_deg, lon_half_span_deg
-from ..functions.rules import TWIN_CITIES, Region
+from ..functions.rules import TWIN_CITIES
 from ..schemas import SERVING_COLUMNS
 from ..session import parquet_store
 

@@ -8,7 +8,6 @@ drops its properties, so every write is followed by tagging it again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import curate, reports
 
