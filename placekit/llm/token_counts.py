@@ -89,7 +89,7 @@ def count_section_tokens(docs: DataFrame, ranks_path: str, fields: tuple[str, ..
             sizes[rank] = len(token)
         for batch in slices(batches, "whole"):
             columns: list[list] = [[], [], [], [], []]
-            for doc, *texts in zip(batch.column("doc_id").to_pylist(), *(batch.column(f).to_pylist() for f in fields)):
+            for row, texts in enumerate(zip(*(batch.column(f).to_pylist() for f in fields))):
                 filled = [(field, text) for field, text in zip(fields, texts) if text]
                 if not filled:
                     continue
@@ -105,12 +105,12 @@ def count_section_tokens(docs: DataFrame, ranks_path: str, fields: tuple[str, ..
                     section_ends = np.append(section_ends, len(data))
                 owner = owners(token_ends(encoding, sizes, whole), section_ends, rule)
                 for column, values in zip(columns, (
-                        np.full(len(names), -1 if doc is None else doc), names, np.concatenate(numbers),
+                        np.full(len(names), row), names, np.concatenate(numbers),
                         np.diff(section_ends, prepend=0), np.bincount(owner, minlength=len(names)))):
                     column.append(values)
             if columns[0]:
-                ids, names, *rest = (np.concatenate(c) for c in columns)
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(names, pa.string()),
+                rows, names, *rest = (np.concatenate(c) for c in columns)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows)), pa.array(names, pa.string()),
                                                   *(pa.array(c, pa.int64()) for c in rest)],
                                                  names=["doc_id", "field", "section", "n_bytes", "n_tokens"])
 
