@@ -128,7 +128,10 @@ def _grow(rows: pd.DataFrame, wanted: np.ndarray, most: int) -> list[tuple[str,
                         best = gain, (feature, sign, float(cut)), part
         if best[1] is None:
             break
-        conditions.append(best[1])
+        feature, sign, cut = best[1]
+        above = rows[feature].to_numpy()[covered]
+        above = above[above > cut]  # the threshold goes halfway to the next value
+        conditions.append((feature, sign, float((cut + above.min()) / 2) if len(above) else cut))
         covered = best[2]
     return conditions
 
