@@ -41,6 +41,21 @@ def _existing(spark: SparkSession, paths) -> list[tuple[int, str]]:
     return found
 
 
+def _file_ranks(spark: SparkSession, found: list[tuple[int, str]]) -> dict[str, int]:
+    """The position of each file's path, by the name that input_file_name() gives the file."""
+    ranks: dict[str, int] = {}
+    for i, path in found:
+        for name in spark.read.schema(EXTRACT_SCHEMA).csv(path).inputFiles():
+            ranks.setdefault(name, i)
+    return ranks
+
+
+def _plain_path(spark: SparkSession, name: str) -> str:
+    """A file name as a path to read: input_file_name() encodes spaces and other characters."""
+    jvm = spark.sparkContext._jvm
+    return jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name)).toString()
+
+
 def with_line_numbers(df: DataFrame) -> DataFrame:
     """Adds line_no (1-based position among a file's data lines) to a file scan.
 
@@ -70,23 +85,20 @@ def with_line_numbers(df: DataFrame) -> DataFrame:
 def read_extracts(spark: SparkSession, paths, multiline: bool = False) -> DataFrame:
     """Headed themed extract files as 24 text columns, tagged with their order.
 
-    Missing paths are skipped. source_rank is the file's position in `paths`
-    (from 0); line_no its position among that file's data lines (from 1).
+    Missing paths are skipped. A path may name a file or a folder of files; a
+    file that several paths lead to is read once, for the first of them.
+    source_rank is the path's position in `paths` (from 0); line_no its position among that file's data lines (from 1).
     An empty field reads as NULL. multiline=True admits quoted line breaks at
     the cost of reading each file in one task.
     """
-    found = _existing(spark, paths)
-    if not found:
+    ranks = _file_ranks(spark, _existing(spark, paths))
+    if not ranks:
         return spark.createDataFrame([], "source_rank int, line_no long, " + ", ".join(
             f"{c} string" for c in EXTRACT_COLUMNS))
     opts = dict(READ_OPTIONS, multiLine=str(multiline).lower())
-    df = spark.read.options(**opts).schema(EXTRACT_SCHEMA).csv([p for _, p in found])
-    numbered = with_line_numbers(df)
-    ranks = spark.createDataFrame(
-        [(p, i) for i, p in found], "_path string, source_rank int")
-    # input_file_name() gives a qualified URI; match on the path suffix.
-    tagged = numbered.join(F.broadcast(ranks),
-                           F.col("_file").endswith(F.regexp_replace("_path", "^file:", "")))
+    df = spark.read.options(**opts).schema(EXTRACT_SCHEMA).csv([_plain_path(spark, f) for f in ranks])
+    names = spark.createDataFrame(list(ranks.items()), "_file string, source_rank int")
+    tagged = with_line_numbers(df).join(F.broadcast(names), "_file")
     return tagged.select("source_rank", "line_no", *EXTRACT_COLUMNS)
 
 
@@ -127,6 +139,9 @@ def read_text_csv(spark: SparkSession, path: str, columns) -> DataFrame:
     return spark.read.options(**READ_OPTIONS, multiLine="true").schema(schema).csv(path)
 
 
-def read_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Reads headed CSV with column types inferred from the values, for profiling."""
-    return spark.read.options(**READ_OPTIONS, inferSchema="true", multiLine="true").csv(path)
+def read_inferred(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Reads headed CSV with column types inferred from the values, for profiling.
+
+    multiline=True admits quoted line breaks at the cost of reading each file in one task.
+    """
+    return spark.read.options(**READ_OPTIONS, inferSchema="true", multiLine=str(multiline).lower()).csv(path)
