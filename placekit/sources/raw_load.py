@@ -20,7 +20,8 @@ from ..schemas import RAW_COLUMNS, RAW_MAX_LENGTH, RAW_NUMERIC
 
 # One CSV field: either "..." with "" for a quote, or text without commas.
 # Each match starts at the start of the line or right after a separating comma.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# The possessive quantifiers never go back, so a field of any length needs no stack.
+FIELD_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
