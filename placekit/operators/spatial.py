@@ -145,10 +145,13 @@ def request_cells(requests: DataFrame, cell: float) -> DataFrame:
     """Each request expanded to the grid cells its circle can touch.
 
     Needs columns lat, lon and radius_km. A circle that reaches a pole takes
-    every longitude; longitudes wrap with pmod, so no cell appears twice.
+    every longitude; longitudes wrap with pmod, so no cell appears twice. A
+    latitude beyond a pole goes on down the other side, as in the distance formula.
     """
     ncols = int(round(360.0 / cell))
-    lat, lon, r = F.col("lat"), F.col("lon"), F.col("radius_km")
+    r, beyond = F.col("radius_km"), F.abs("lat") > 90
+    lat = F.when(beyond, F.degrees(F.asin(F.sin(F.radians("lat"))))).otherwise(F.col("lat"))
+    lon = F.when(beyond & (F.cos(F.radians("lat")) < 0), F.col("lon") + 180).otherwise(F.col("lon"))
     dlat = lat_half_span_deg(r) + F.lit(1e-9)
     dlon = lon_half_span_deg(lat, r) + F.lit(1e-9)
     y0 = _cell_y(F.greatest(lat - dlat, F.lit(-90.0)), cell)
