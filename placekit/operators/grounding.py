@@ -211,10 +211,11 @@ def lookup_names(mentions: DataFrame, ranked: DataFrame) -> DataFrame:
     """The ranked place a clicked name refers to.
 
     Names compare lower-cased. An exact name wins; otherwise the name first
-    seen in rank order that contains the text or is contained in it. Among
+    seen in rank order that contains the text or is contained in it; an empty
+    name is contained in every text. Among
     places sharing the chosen name, the highest rank number wins.
     """
-    keys = (ranked.where(F.col("name").isNotNull() & (F.col("name") != ""))
+    keys = (ranked.where(F.col("name").isNotNull())
             .groupBy("request_id", F.lower("name").alias("lname"))
             .agg(F.min("rank").alias("first_rank"),
                  F.max_by(F.struct("rank", "poi_id"), F.col("rank")).alias("_last")))
