@@ -195,6 +195,19 @@ def cities_covered(df: DataFrame) -> DataFrame:
                   F.count_distinct("city").alias("total_cities"))
 
 
+def preview(table: DataFrame, n: int = 10, columns: list[str] | None = None,
+            where: str | None = None) -> DataFrame:
+    """The first n rows of a table in the order of all its columns, NULL last.
+
+    where may use any column, shown or not; rows for which it is NULL are left out.
+    """
+    kept = table.where(where) if where else table
+    order = [F.asc_nulls_last(c) for c in table.columns]
+    first = kept.orderBy(*order).limit(n)
+    return first.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                        *(columns or table.columns))
+
+
 def category_path_preview(raw: DataFrame, n: int = 8) -> DataFrame:
     """n sample places with a third sub-category, with their joined slot path."""
     from ..schemas import SLOTS

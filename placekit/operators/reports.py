@@ -104,6 +104,13 @@ def quality_distribution(processed: DataFrame, ascending: bool = True) -> DataFr
             .agg(F.count(F.lit(1)).alias("total_pois")).orderBy(order))
 
 
+def city_tier_quality(processed: DataFrame) -> DataFrame:
+    """Places at each data quality score within each city tier, and their share of the tier."""
+    counts = processed.groupBy("city_tier", "data_quality_score").agg(F.count(F.lit(1)).alias("total_pois"))
+    tier = F.sum("total_pois").over(Window.partitionBy("city_tier"))
+    return counts.withColumn("tier_share", F.col("total_pois") / tier)
+
+
 def food_culture_totals(diversity: DataFrame) -> DataFrame:
     """Total food venues per cuisine region, from the food diversity table."""
     return (diversity.groupBy("ethnicity_reference")

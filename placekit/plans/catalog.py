@@ -110,6 +110,10 @@ def quality_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return reports.quality_distribution(processed_layer(spark, folder))
 
 
+def city_tier_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.city_tier_quality(processed_layer(spark, folder))
+
+
 def late_night_venues(spark: SparkSession, folder: str) -> DataFrame:
     return reports.late_night_venues(final_layer(spark, folder))
 
@@ -422,6 +426,10 @@ def search_names(spark: SparkSession, folder: str, pattern: str = "lu's|lu sandw
     return profile.search_names(_raw(spark, folder), pattern)
 
 
+def preview(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.preview(_raw(spark, folder))
+
+
 def category_path_preview(spark: SparkSession, folder: str) -> DataFrame:
     return profile.category_path_preview(_raw(spark, folder))
 
