@@ -32,7 +32,7 @@ CAUTION = 1.0
 # Expected number of harmless words or beginnings that get a weight by chance.
 FALSE_FINDS = 0.01
 WORD_COST = 0.02
-# A word or beginning seen in fewer labelled documents has no weight of its own.
+# A word or beginning seen in fewer toxic documents has no weight of its own.
 LEAST_DOCUMENTS = 3
 # Stands for the neighbour of a text's first and last word.
 EDGE = np.uint64(1)
@@ -108,12 +108,12 @@ def _passages_of(batch: pa.RecordBatch, keys: np.ndarray, weights: np.ndarray) -
         yield n, passages(heavy[a:b] - first, weight[heavy[a:b]], WORD_COST) if b > a else []
 
 
-def _weights(seen: pd.DataFrame, base: float) -> dict[int, float]:
+def _weights(seen: pd.DataFrame, base: float, tried: int) -> dict[int, float]:
     """Log-odds of every word and beginning seen, against the share of toxic documents.
 
-    It is 0 where the documents could be as toxic by chance, given how many words are tried.
+    It is 0 where the documents could be as toxic by chance, given how many words were tried.
     """
-    needed = math.log(max(1, len(seen)) / FALSE_FINDS)
+    needed = math.log(max(1, tried) / FALSE_FINDS)
     shares: dict[int, float] = {}
     out = {}
     for row in seen.sort_values("level").itertuples():  # beginnings before what they begin
@@ -127,30 +127,30 @@ def _weights(seen: pd.DataFrame, base: float) -> dict[int, float]:
     return out
 
 
-def _seen(sample: DataFrame, telling: np.ndarray | None) -> DataFrame:
+def _seen(sample: DataFrame, among: np.ndarray | None = None, by_neighbours: bool = False) -> DataFrame:
     """How often words and beginnings are seen in toxic and clean documents of the sample.
 
-    Without telling every document with a key counts. With it only those keys are
-    counted, once for each pair of neighbours: copies of a text have the same
-    neighbours, so this shows which words only come from one much-copied text.
+    Every document with a key counts; only keys in among are looked at, if it is given.
+    by_neighbours counts each pair of neighbours of a key once instead: copies of a text
+    have the same ones, so this shows which words only come from one much-copied text.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = find_words(batch.column("text"), ALPHANUMERIC, lower=True)
             hashes, within = words.hashes(), words.owners().astype(np.uint64)
-            if telling is not None:
+            if by_neighbours:
                 around = np.concatenate([[EDGE], hashes, [EDGE]])
                 within = mixed(around[:-2] * ODD + around[2:])
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool)[words.owners()]
             parent = np.zeros(len(words), np.uint64)
             for level, longest in enumerate(BEGINNINGS):
                 key = _keys(words, longest)
-                rows = np.arange(len(key)) if telling is None else np.flatnonzero(found_at(telling, key) >= 0)
+                rows = np.arange(len(key)) if among is None else np.flatnonzero(found_at(among, key) >= 0)
                 order = rows[np.lexsort((within[rows], key[rows]))]
                 new = np.ones(len(order), bool)
                 new[1:] = (np.diff(key[order]) != 0) | (np.diff(within[order]) != 0)
                 once = order[new]
-                if telling is None:
+                if not by_neighbours:
                     found, first, place = np.unique(key[once], return_index=True, return_inverse=True)
                     n = [np.bincount(place[toxic[once] == kind], minlength=len(found)) for kind in (True, False)]
                     once = once[first]
@@ -163,7 +163,7 @@ def _seen(sample: DataFrame, telling: np.ndarray | None) -> DataFrame:
                 parent = key
 
     rows = sample.mapInArrow(find, "level int, key long, parent long, within long, toxic long, clean long")
-    if telling is not None:
+    if by_neighbours:
         rows = (rows.groupBy("level", "key", "parent", "within")
                 .agg(F.max("toxic").alias("toxic"), F.max("clean").alias("clean")))
     return rows.groupBy("level", "key").agg(F.min("parent").alias("parent"), F.sum("toxic").alias("toxic"),
@@ -186,14 +186,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 15_000
               .union(labels.where("not toxic").orderBy(*by_hash).limit(most_labelled)))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # 2 * most_labelled rows
 
-    by_document = _seen(sample, None).where(f"toxic + clean >= {LEAST_DOCUMENTS}").where(
-        F.col("toxic") * min(n - n_toxic, most_labelled) > F.col("clean") * min(n_toxic, most_labelled))
-    by_document = by_document.toPandas()
-    telling = np.sort(by_document["key"].to_numpy(np.int64).view(np.uint64))
-    used = min(n_toxic, most_labelled)
-    base = used / (used + min(n - n_toxic, most_labelled))
-    weights, by_neighbours = (_weights(rows, base) for rows in (by_document, _seen(sample, telling).toPandas()))
-    weights = {key: min(weight, by_neighbours[key]) for key, weight in weights.items()}
+    def keys_of(rows: DataFrame) -> np.ndarray:
+        return np.sort(rows.select("key").toPandas()["key"].to_numpy(np.int64).view(np.uint64))
+
+    common = keys_of(_seen(sample.where("toxic")).where(f"toxic >= {LEAST_DOCUMENTS}"))
+    used, used_clean = min(n_toxic, most_labelled), min(n - n_toxic, most_labelled)
+    base = used / (used + used_clean)
+    weights = _weights(_seen(sample, common).toPandas(), base, len(common))
+    telling = np.sort(np.array([key for key, weight in weights.items() if weight], np.int64).view(np.uint64))
+    by_neighbours = _weights(_seen(sample, telling, by_neighbours=True).toPandas(), base, len(common))
+    # Words without a weight stay listed, so that a toxic beginning doesn't speak for them.
+    weights = {key: min(weight, by_neighbours.get(key, 0.0)) for key, weight in weights.items()}
     keys = np.array(list(weights), np.int64).view(np.uint64)
     order = np.argsort(keys)
     keys, values = keys[order], np.array(list(weights.values()))[order]
