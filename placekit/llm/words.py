@@ -1,7 +1,7 @@
 """Words of many texts at once, as NumPy arrays over Arrow string columns.
 
 The helpers here run inside Spark tasks on one Arrow batch at a time. Words are
-found on the UTF-8 bytes, so a 16 MB slice of texts costs a few array passes
+found on the UTF-8 bytes, so an 8 MB slice of texts costs a few array passes
 instead of a Python loop over words.
 """
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of texts handled at once; a single longer text is still taken whole.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 # Bytes that belong to a word. Any byte of a non-ASCII character does.
 NOT_SPACE = np.ones(256, bool)
