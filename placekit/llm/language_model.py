@@ -66,8 +66,8 @@ def count_words(docs: DataFrame, store) -> WordCounts:
         if reached + words > COMMON:
             break
         reached, least = reached + words, n
-    common = table.where(F.col("n") >= least).toPandas()
-    words, n = common["word"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64)
+    common = table.where(F.col("n") >= least).select("word", "n").toArrow()
+    words, n = common["word"].to_numpy().view(np.uint64), common["n"].to_numpy()
     order = np.argsort(words)
     words, n = words[order], n[order]
     real = np.flatnonzero(words != END)
