@@ -237,7 +237,7 @@ def score_texts(docs: DataFrame, training: DataFrame, sweeps: int = 8) -> DataFr
             size = batch.num_rows
 
             def summed(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-                return np.bincount(rows, values, size)
+                return np.bincount(rows, values, size).astype(float)  # without rows it counts in integers
 
             rest = np.flatnonzero(~here)
             cuts = np.searchsorted(owner[rest], np.arange(size + 1)).astype(np.int32)

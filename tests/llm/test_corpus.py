@@ -163,3 +163,10 @@ def test_mixed_sources_meet_their_budget(spark):
     assert abs(sum(tokens.values()) - 40_000) < 1500 and abs(tokens[None] - 8000) < 500
     assert mixed.agg(F.max("mix_pass")).first()[0] <= 1
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_language_model_without_training_texts_knows_no_token(spark):
+    docs = spark.createDataFrame([(1, "a b a"), (2, None), (3, "")], "doc_id long, text string")
+    rows = {r.doc_id: r for r in score_texts(docs, docs.where("false")).collect()}
+    assert {i: (r.n_tokens, r.n_known, r.train_tokens) for i, r in rows.items()} == {1: (4, 0, 0), 2: (1, 0, 0), 3: (1, 0, 0)}
+    assert all(math.isfinite(r.score) and r.unigram_score == 0 for r in rows.values())
