@@ -29,6 +29,9 @@ PRIOR = 4.0
 SUREST = 0.9
 # Standard errors taken off a weight.
 CAUTION = 1.0
+# A word must be at least twice as likely in toxic documents to have a weight. With many labels chance rules out
+# even tiny differences of everyday words, whose weights would add up over a long clean text.
+LEAST_WEIGHT = math.log(2)
 # Expected number of harmless words or beginnings that get a weight by chance.
 FALSE_FINDS = 0.01
 WORD_COST = 0.02
@@ -111,7 +114,8 @@ def _passages_of(batch: pa.RecordBatch, keys: np.ndarray, weights: np.ndarray) -
 def _weights(seen: pd.DataFrame, base: float, tried: int) -> dict[int, float]:
     """Log-odds of every word and beginning seen, against the share of toxic documents.
 
-    It is 0 where the documents could be as toxic by chance, given how many words were tried.
+    It is 0 below LEAST_WEIGHT and where the documents could be as toxic by chance, given how many
+    words were tried.
     """
     needed = math.log(max(1, tried) / FALSE_FINDS)
     shares: dict[int, float] = {}
@@ -123,7 +127,8 @@ def _weights(seen: pd.DataFrame, base: float, tried: int) -> dict[int, float]:
         odds = math.log(a / b) - math.log(base / (1 - base))
         evidence = sum(n * math.log(n / (row.toxic + row.clean) / share)
                        for n, share in ((row.toxic, base), (row.clean, 1 - base)) if n)
-        out[row.key] = max(0.0, odds - CAUTION * math.sqrt(1 / a + 1 / b)) if evidence > needed else 0.0
+        weight = odds - CAUTION * math.sqrt(1 / a + 1 / b)
+        out[row.key] = weight if evidence > needed and weight >= LEAST_WEIGHT else 0.0
     return out
 
 

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pandas as pd
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from placekit.llm.license_scan import scan_licenses
 from placekit.llm.quality_rules import COUNTS, judge_quality, text_statistics
 from placekit.llm.source_mixing import TOKENS, mix_sources
 from placekit.llm.token_counts import PATTERN, count_section_tokens, read_ranks
-from placekit.llm.toxicity import fit_toxicity, passages, score_toxicity
+from placekit.llm.toxicity import _weights, fit_toxicity, passages, score_toxicity
 
 from .conftest import ODD_ROWS, SENTENCE, words
 
@@ -104,6 +105,15 @@ def test_toxic_documents_are_found_in_held_out_texts(spark, table):
     assert all(r.score == 0 for r in score_toxicity(table(rows), fit_toxicity(table(rows), labels.limit(0))).collect())
 
 
+def test_everyday_words_have_no_toxic_weight_however_many_labels():
+    # A tenth of the documents is toxic. Word 1 is in slightly more of them, word 2 in hardly any others.
+    for size in (1, 10, 1000):
+        seen = pd.DataFrame({"level": 3, "key": [1, 2], "parent": 0, "toxic": [2400 * size, 450 * size],
+                             "clean": [17_000 * size, 9 * size]})
+        weights = _weights(seen, base=0.1, tried=100_000)
+        assert weights[1] == 0 and weights[2] > 3
+
+
 def test_passages_are_those_of_the_definition():
     import numpy as np
     rng = random.Random(11)
