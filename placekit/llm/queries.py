@@ -93,10 +93,13 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
     phrase_labels, notice_labels = F.col("phrases.label"), F.col("notices.label")
+    # "General Public License" inside a notice of the Lesser one does not name another licence.
+    alone = F.expr("filter(phrases, p -> not exists(notices, n -> n.first_word <= p.first_word "
+                   "and p.last_word <= n.last_word)).label")
     return found.select(
         "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(first).alias("first_word"),
         F.array_max(first).alias("last_word"), joined(phrase_labels).alias("base_labels"),
-        joined(F.concat(phrase_labels, notice_labels)).alias("labels"),
+        joined(F.concat(alone, notice_labels)).alias("labels"),
         F.least(F.lit(1.0), F.coalesce(F.array_max(F.concat("phrases.covered", "notices.covered")), F.lit(0.0)))
         .alias("score"), "notices")
 

@@ -2,6 +2,7 @@
 
 import math
 import os
+import pkgutil
 import random
 import re
 from collections import Counter
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from placekit.llm.decontamination import benchmark_overlap
 from placekit.llm.language_model import score_texts
-from placekit.llm.license_scan import scan_licenses
+from placekit.llm.license_scan import CREATIVE_COMMONS, TEXTS, scan_licenses
 from placekit.llm.quality_rules import COUNTS, judge_quality, text_statistics
 from placekit.llm.source_mixing import TOKENS, mix_sources
 from placekit.llm.token_counts import PATTERN, count_section_tokens, read_ranks
@@ -147,6 +148,20 @@ def test_license_notices_and_phrases(table):
     assert not any(found[i].phrases or found[i].notices for i in [4, *(i for i, _ in ODD_ROWS)])
 
 
+def test_related_licenses_are_told_apart(table):
+    whole = {name: pkgutil.get_data("placekit.llm", f"license_texts/{name}.txt").decode() for name in TEXTS}
+    rows = [(k, f"some words before {text} and some after") for k, text in enumerate(whole.values())]
+    expected = [[label] for label in TEXTS.values()]
+    for label, name in CREATIVE_COMMONS.items():
+        rows.append((len(rows), f"This work is licensed under a Creative Commons {name} 4.0 International License."))
+        expected.append([label])
+    # Made up for the test: a whole licence with a word changed here and there.
+    rows.append((len(rows), " ".join("changed" if k % 90 == 50 else w for k, w in enumerate(whole["gpl-2"].split()))))
+    expected.append(["gpl"])
+    found = {r.doc_id: [n.label for n in r.notices] for r in scan_licenses(table(rows)).collect()}
+    assert [found[k] for k in range(len(rows))] == expected
+
+
 def test_language_model_counts_and_normalises(table):
     rng = random.Random(13)
     rows = [(i, " ".join(_prose(rng, 40))) for i in range(100)] + ODD_ROWS
