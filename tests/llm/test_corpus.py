@@ -11,6 +11,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import functions as F
 
+from placekit.llm import language_model
 from placekit.llm.decontamination import benchmark_overlap
 from placekit.llm.language_model import score_texts
 from placekit.llm.license_scan import CREATIVE_COMMONS, TEXTS, scan_licenses
@@ -116,8 +117,7 @@ def test_everyday_words_have_no_toxic_weight_however_many_labels():
 
 
 def test_passages_are_those_of_the_definition():
-    import numpy as np
-    rng = random.Random(11)
+        rng = random.Random(11)
     for _ in range(200):
         places = sorted(rng.sample(range(60), 8))
         weights = [rng.randrange(1, 9) for _ in places]
@@ -179,6 +179,18 @@ def test_language_model_counts_and_normalises(table):
     assert 0 < single.first()[0] < 1
 
 
+def test_every_word_has_its_own_followers(spark, table, monkeypatch):
+    # 400 pairs of words that share their endings and frequency: only the word before tells them apart.
+    rows = [(i, f"left{i % 400:03}ing right{i % 400:03}ing") for i in range(1600)]
+    pairs = [(0, "left007ing right007ing"), (1, "left007ing right008ing"), (2, "left007ing unseen")]
+    scores = []
+    for common in (language_model.COMMON, 3):  # with nearly all words and pairs joined
+        monkeypatch.setattr(language_model, "COMMON", common)
+        scores.append({r.doc_id: r.score for r in score_texts(table(pairs), table(rows)).collect()})
+        assert scores[-1][0] > scores[-1][1] + 1 > scores[-1][2] + 1
+    assert all(math.isclose(scores[0][i], scores[1][i], abs_tol=0.05) for i in range(3))
+
+
 def test_mixed_sources_meet_their_budget(spark):
     rows = [(i, "w " * 10, "big" if i % 10 else None) for i in range(4000)] + [(9999, None, "big"), (9998, " ", "tiny")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
