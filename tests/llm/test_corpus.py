@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import functions as F
@@ -117,7 +118,8 @@ def test_everyday_words_have_no_toxic_weight_however_many_labels():
 
 
 def test_passages_are_those_of_the_definition():
-        rng = random.Random(11)
+    import numpy as np
+    rng = random.Random(11)
     for _ in range(200):
         places = sorted(rng.sample(range(60), 8))
         weights = [rng.randrange(1, 9) for _ in places]
@@ -191,6 +193,15 @@ def test_every_word_has_its_own_followers(spark, table, monkeypatch):
     assert all(math.isclose(scores[0][i], scores[1][i], abs_tol=0.05) for i in range(3))
 
 
+def test_number_of_tables_follows_the_seating_process():
+    # By hand: two customers share a table with weight 1/2 * pull or have two with pull ** 2.
+    assert np.allclose(language_model.tables(np.array([2, 2]), np.array([0.5, 2.0])), [1.5, 1.8])
+    # With very many customers, the tables after the first have a Poisson distribution.
+    many = language_model.tables(np.full(20_000, 10 ** 6), np.full(20_000, 3.0), np.random.default_rng(1).random(20_000))
+    assert abs(many.mean() - 7) < 0.1 and abs(many.var() - 6) < 0.3
+    assert np.allclose(language_model.tables(np.array([10 ** 6]), np.array([3.0])), 7, atol=0.01)
+
+
 def test_mixed_sources_meet_their_budget(spark):
     rows = [(i, "w " * 10, "big" if i % 10 else None) for i in range(4000)] + [(9999, None, "big"), (9998, " ", "tiny")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
