@@ -47,9 +47,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents with a ten-word passage of the benchmark."""
-    found = benchmark_overlap(docs, read_table(spark, folder, "benchmark"))
-    return _without(docs, found.where("size(hit_words) > 0"))
+    """Drops documents with a ten-word passage of the benchmark, and those mostly made of its shorter items."""
+    benchmark = read_table(spark, folder, "benchmark")
+    n_words = F.size(F.regexp_extract_all("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"), F.lit(0)))
+    found = benchmark_overlap(docs, benchmark.where(n_words >= 10)).where("size(hit_words) > 0")
+    short = benchmark.where(n_words.between(1, 9))
+    if not short.isEmpty():
+        found = found.unionByName(benchmark_overlap(docs, short).where("2 * size(hit_words) > n_words"))
+    return _without(docs, found)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

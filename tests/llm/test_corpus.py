@@ -12,6 +12,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_contaminated
 from placekit.llm import language_model
 from placekit.llm.decontamination import benchmark_overlap
 from placekit.llm.language_model import score_texts
@@ -60,6 +61,14 @@ def test_benchmark_overlap_matches_looking_for_every_window(spark, table):
     assert not any(r.hit_words for r in benchmark_overlap(table(rows), benchmark.limit(0)).collect())
 
 
+def test_short_benchmark_items_drop_only_documents_made_of_them(spark, table, tmp_path):
+    spark.createDataFrame([("short", "New York"), ("long", " ".join(SENTENCE[:12])), ("null", None), ("none", "--")],
+                          "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = table([(1, "A clean text about a week in New York and its parks"), (2, "new york!"),
+                  (3, "before " + " ".join(SENTENCE[1:11]) + " after"), (4, " ".join(SENTENCE[:9])), (5, None)])
+    assert sorted(r.doc_id for r in drop_contaminated(spark, docs, str(tmp_path)).collect()) == [1, 4, 5]
+
+
 def test_section_tokens_add_up_to_the_document(table):
     with open(RANKS) as f:
         encoding = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=read_ranks(f.read().split("\n")),
