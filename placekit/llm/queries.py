@@ -1,7 +1,7 @@
 """Ready-made corpus jobs over a folder of stored tables.
 
-Every function takes (spark, folder), where folder holds documents.parquet and, where a
-job needs them, labels.parquet and benchmark.parquet, and returns the job's result.
+Every function takes (spark, folder), where folder holds the tables that the job reads (documents.parquet,
+labels.parquet, benchmark.parquet or embeddings.parquet), and returns the job's result.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from placekit.llm.quality_rules import judge_quality
 from placekit.llm.source_mixing import mix_sources
 from placekit.llm.token_counts import count_section_tokens
 from placekit.llm.toxicity import fit_toxicity, score_toxicity
+from placekit.llm.vector_codes import encode_vectors
+from placekit.session import parquet_store
 from placekit.sources.tables import read_table
 
 
@@ -110,3 +112,15 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     return score_texts(docs, docs.where(fold != 2)).select(
         "doc_id", (fold == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
         F.col("unigram_score").alias("base_score"), "score")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """An eight-part code of every vector, and how much the codes of all vectors with its label leave out."""
+    store = parquet_store(spark, "compressed-vectors")
+    codes, codebooks = encode_vectors(read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    codes = store(codes)
+    by_label = store(codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error")))
+    entries = ",".join(map(str, codebooks.ravel().tolist()))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("same")), "left").select(
+        "vec_id", F.array_join(F.transform("code", lambda i: F.lpad(F.lower(F.hex(i)), 2, "0")), "").alias("code"),
+        "error", "label_error", F.sha2(F.lit(entries), 256).alias("codebooks_sha256"))
