@@ -27,7 +27,7 @@ HALF_ROWS = 2
 SKETCHED = 32
 # For each of so many hash ranges a bit tells whether a set has an odd number of shingles in it.
 PARITY_BITS = 512
-# Rows that share one copy of a much-compared document's text.
+# Pairs that share one copy of a much-compared document's row.
 SHARED_ROWS = 500
 
 
@@ -113,21 +113,23 @@ def signatures(docs: DataFrame, shingle_words: int, a_side: int, lower: bool) ->
     return docs.select("doc_id", "text").mapInArrow(sign, schema)
 
 
-def confirmed_links(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int,
-                    lower: bool) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets overlap by at least `percent` of their union.
+def both_ends(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """Adds to the pairs (a, b) what rows (doc_id and column) has of them, as one and other in no set order.
 
-    A document compared with very many others has its text copied, so that no
-    task has to send it to all of them.
+    A document in very many pairs has its row copied, so that no task has to send it to all of them.
     """
     ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
     copies = ends.groupBy("doc_id").agg(F.ceil(F.count("*") / SHARED_ROWS).cast("int").alias("copies"))
-    sent = texts.join(copies, "doc_id").select(
-        "doc_id", "text", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+    sent = rows.join(copies, "doc_id").select(
+        "doc_id", column, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
     ends = ends.join(copies, "doc_id").withColumn("copy", F.expr("pmod(xxhash64(a, b), copies)").cast("int"))
-    both = (ends.join(sent, ["doc_id", "copy"]).groupBy("a", "b")
-            .agg(F.min("text").alias("one"), F.max("text").alias("other")))
+    return (ends.join(sent, ["doc_id", "copy"]).groupBy("a", "b")
+            .agg(F.min(column).alias("one"), F.max(column).alias("other")))
+
 
+def confirmed_links(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int,
+                    lower: bool) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets overlap by at least `percent` of their union."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "one"):
             left, right = (shingle_sets(find_words(batch.column(c), NOT_SPACE, lower), shingle_words)
@@ -136,7 +138,7 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, shingle_words: int, perc
             union = np.array([len(x) + len(y) for x, y in zip(left, right)]) - shared
             yield batch.select(["a", "b"]).filter(pa.array(100 * shared >= percent * union))
 
-    return both.mapInArrow(compare, "a long, b long")
+    return both_ends(pairs, texts, "text").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss: float = 1e-4,

@@ -16,6 +16,7 @@ from placekit.llm.language_model import score_texts
 from placekit.llm.license_scan import scan_licenses
 from placekit.llm.line_dedup import without_repeated_lines
 from placekit.llm.near_duplicates import near_duplicates
+from placekit.llm.ngram_join import similar_texts
 from placekit.llm.passage_dedup import without_repeated_passages
 from placekit.llm.quality_rules import judge_quality
 from placekit.llm.source_mixing import mix_sources
@@ -124,3 +125,8 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return codes.join(by_label, F.col("label").eqNullSafe(F.col("same")), "left").select(
         "vec_id", F.array_join(F.transform("code", lambda i: F.lpad(F.lower(F.hex(i)), 2, "0")), "").alias("code"),
         "error", "label_error", F.sha2(F.lit(entries), 256).alias("codebooks_sha256"))
+
+
+def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 90 % of their three-word shingles, with no link missed."""
+    return similar_texts(read_table(spark, folder, "documents"), gram_words=3, percent=90)
