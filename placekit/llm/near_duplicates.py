@@ -154,8 +154,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     with a null component_id. An empty table gives an empty result.
 
     Documents with the same shingle set become one row before the index is built,
-    so a group of exact copies costs one entry. In the tables each document is first
-    compared with the smallest document it meets; only pairs that are still in
+    so a group of exact copies costs one entry. Each document is first compared with
+    one that it meets in the tables (see _first_pairs); only pairs that are still in
     different groups after that are compared with each other.
     """
     store = parquet_store(docs.sparkSession, "near-duplicates")
@@ -167,16 +167,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         F.first("parity").alias("parity")))
     keys = classes.select("class_id", F.explode(F.expr(
         "flatten(transform(near, (x, i) -> transform(far, (y, j) -> xxhash64(i, j, x, y))))")).alias("key"))
-    shared = keys.groupBy("key").agg(F.min("class_id").alias("first_id"), F.count("*").alias("members"))
-    met = store(keys.join(shared.where("members > 1"), "key").select("key", "class_id", "first_id"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    met = store(keys.join(shared, "key").select("key", "class_id", "members"))
     texts = store(docs.select("doc_id", "text")
                   .join(met.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         return store(confirmed_links(pairs, texts, shingle_words, percent, lower))
 
-    pairs = store(met.where("first_id < class_id").groupBy("class_id").agg(F.min("first_id").alias("a"))
-                  .select("a", F.col("class_id").alias("b")))
+    pairs = store(_first_pairs(met))
     links = confirmed(pairs)
     groups = connected_components(links, store)
     differences = most_differences(percent / 100, min(SKETCHED, 2 * a_side * HALF_ROWS), miss / 10)
@@ -193,12 +192,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
+def _first_pairs(met: DataFrame) -> DataFrame:
+    """Pairs each document with the one that leads most of its table keys.
+
+    A key is led by the document that meets the most others in all its keys. In a family of edited copies that is
+    the text they were made from, or one close to it, so most of the family is united through it.
+    """
+    known = met.groupBy("class_id").agg(F.sum("members").alias("known"))
+    led = met.join(known, "class_id").groupBy("key").agg(F.max_by("class_id", F.struct("known", "class_id")).alias("leader"))
+    return (met.join(led, "key").where("class_id <> leader").groupBy("class_id", "leader").agg(F.count("*").alias("times"))
+            .groupBy("class_id").agg(F.max_by("leader", F.struct("times", "leader")).alias("leader"))
+            .select(F.least("class_id", "leader").alias("a"), F.greatest("class_id", "leader").alias("b")).distinct())
+
+
 def _split_keys(met: DataFrame, groups: DataFrame) -> DataFrame:
-    """The entries of table keys whose documents are not all in one group yet."""
+    """The entries of table keys whose documents are not all in one group yet, with the key's largest group."""
     grouped = (met.join(groups, met.class_id == groups.node, "left")
                .select("key", "class_id", F.coalesce("component", "class_id").alias("group")))
-    split = (grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-             .where("low < high").select("key"))
+    split = (grouped.groupBy("key", "group").agg(F.count("*").alias("members")).groupBy("key")
+             .agg(F.max_by("group", F.struct("members", "group")).alias("largest"), F.count("*").alias("groups"))
+             .where("groups > 1").select("key", "largest"))
     return grouped.join(split, "key")
 
 
@@ -207,12 +220,13 @@ def _pairs_apart(entries: DataFrame, percent: int, differences: int) -> DataFram
 
     Two sets differ in at least as many shingles as their parity bits do, which
     rules out most pairs for certain; sketches with too many different values rule
-    out others.
+    out others. A key's largest group is only joined with the documents outside it.
     """
     bits = [f"p{k}" for k in range(PARITY_BITS // 64)]
-    left = entries.selectExpr("key", "class_id", "group", "n", "sketch[0] as s0", "sketch[1] as s1",
+    left = entries.selectExpr("key", "class_id", "group", "largest", "n", "sketch[0] as s0", "sketch[1] as s1",
                               *(f"parity[{k}] as {name}" for k, name in enumerate(bits)))
-    right = left.select("key", *(F.col(c).alias(f"other_{c}") for c in left.columns if c != "key"))
+    right = left.where("group <> largest").select(
+        "key", *(F.col(c).alias(f"other_{c}") for c in left.columns if c not in ("key", "largest")))
 
     def differing(column: str) -> str:
         x = f"({column} ^ other_{column})"
@@ -221,8 +235,9 @@ def _pairs_apart(entries: DataFrame, percent: int, differences: int) -> DataFram
 
     apart = " + ".join(f"bit_count({name} ^ other_{name})" for name in bits)
     return (left.join(right, "key")
-            .where(f"class_id < other_class_id and group <> other_group "
+            .where("group <> other_group "
                    f"and {100 + percent} * ({apart}) <= {100 - percent} * (n + other_n) "
                    f"and 100 * least(n, other_n) >= {percent} * greatest(n, other_n) "
                    f"and {differing('s0')} + {differing('s1')} <= {differences}")
-            .select(F.col("class_id").alias("a"), F.col("other_class_id").alias("b")).distinct())
+            .select(F.least("class_id", "other_class_id").alias("a"), F.greatest("class_id", "other_class_id").alias("b"))
+            .distinct())
