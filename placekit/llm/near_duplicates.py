@@ -165,10 +165,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         F.min("doc_id").alias("class_id"), F.first("n_shingles").alias("n"),
         F.first("near").alias("near"), F.first("far").alias("far"), F.first("sketch").alias("sketch"),
         F.first("parity").alias("parity")))
-    keys = classes.select("class_id", F.explode(F.expr(
-        "flatten(transform(near, (x, i) -> transform(far, (y, j) -> xxhash64(i, j, x, y))))")).alias("key"))
+    keys = classes.select("class_id", F.inline(F.expr("flatten(transform(near, (x, i) -> transform(far, (y, j) -> "
+                                                      "struct(i, j, xxhash64(i, j, x, y) as key))))")))
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    met = store(keys.join(shared, "key").select("key", "class_id", "members"))
+    met = store(keys.join(shared, "key").select("key", "i", "j", "class_id", "members"))
     texts = store(docs.select("doc_id", "text")
                   .join(met.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi"))
 
@@ -179,7 +179,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     links = confirmed(pairs)
     groups = connected_components(links, store)
     differences = most_differences(percent / 100, min(SKETCHED, 2 * a_side * HALF_ROWS), miss / 10)
-    apart = store(_pairs_apart(_split_keys(met, groups).join(classes, "class_id"), percent, differences)
+    apart = store(_pairs_apart(_split_keys(met, groups).join(classes, "class_id"), percent, differences, a_side)
                   .join(pairs, ["a", "b"], "left_anti"))
     if not apart.isEmpty():
         groups = connected_components(links.union(confirmed(apart)), store)
@@ -208,14 +208,14 @@ def _first_pairs(met: DataFrame) -> DataFrame:
 def _split_keys(met: DataFrame, groups: DataFrame) -> DataFrame:
     """The entries of table keys whose documents are not all in one group yet, with the key's largest group."""
     grouped = (met.join(groups, met.class_id == groups.node, "left")
-               .select("key", "class_id", F.coalesce("component", "class_id").alias("group")))
+               .select("key", "i", "j", "class_id", F.coalesce("component", "class_id").alias("group")))
     split = (grouped.groupBy("key", "group").agg(F.count("*").alias("members")).groupBy("key")
              .agg(F.max_by("group", F.struct("members", "group")).alias("largest"), F.count("*").alias("groups"))
              .where("groups > 1").select("key", "largest"))
     return grouped.join(split, "key")
 
 
-def _pairs_apart(entries: DataFrame, percent: int, differences: int) -> DataFrame:
+def _pairs_apart(entries: DataFrame, percent: int, differences: int, a_side: int) -> DataFrame:
     """Pairs of different groups that share a table key and may still be similar enough.
 
     Two sets differ in at least as many shingles as their parity bits do, which
@@ -223,21 +223,23 @@ def _pairs_apart(entries: DataFrame, percent: int, differences: int) -> DataFram
     out others. A key's largest group is only joined with the documents outside it.
     """
     bits = [f"p{k}" for k in range(PARITY_BITS // 64)]
-    left = entries.selectExpr("key", "class_id", "group", "largest", "n", "sketch[0] as s0", "sketch[1] as s1",
+    halves = [(at, side, k) for at, side in (("i", "near"), ("j", "far")) for k in range(a_side)]
+    left = entries.selectExpr("key", "i", "j", "class_id", "group", "largest", "n",
+                              *(f"{side}[{k}] as {side}{k}" for _, side, k in halves), "sketch[0] as s0", "sketch[1] as s1",
                               *(f"parity[{k}] as {name}" for k, name in enumerate(bits)))
     right = left.where("group <> largest").select(
-        "key", *(F.col(c).alias(f"other_{c}") for c in left.columns if c not in ("key", "largest")))
+        "key", *(F.col(c).alias(f"other_{c}") for c in left.columns if c not in ("key", "i", "j", "largest")))
 
     def differing(column: str) -> str:
         x = f"({column} ^ other_{column})"
         any_bit = " | ".join(f"shiftrightunsigned({x}, {k})" for k in range(4))
         return f"bit_count(({any_bit}) & {0x1111111111111111}L)"
 
+    first_met = " and ".join(f"({at} <= {k} or {side}{k} <> other_{side}{k})" for at, side, k in halves)
     apart = " + ".join(f"bit_count({name} ^ other_{name})" for name in bits)
     return (left.join(right, "key")
-            .where("group <> other_group "
+            .where(f"group <> other_group and (group = largest or class_id < other_class_id) and {first_met} "
                    f"and {100 + percent} * ({apart}) <= {100 - percent} * (n + other_n) "
                    f"and 100 * least(n, other_n) >= {percent} * greatest(n, other_n) "
                    f"and {differing('s0')} + {differing('s1')} <= {differences}")
-            .select(F.least("class_id", "other_class_id").alias("a"), F.greatest("class_id", "other_class_id").alias("b"))
-            .distinct())
+            .select(F.least("class_id", "other_class_id").alias("a"), F.greatest("class_id", "other_class_id").alias("b")))
