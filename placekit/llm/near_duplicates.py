@@ -179,7 +179,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     links = confirmed(pairs)
     groups = connected_components(links, store)
     differences = most_differences(percent / 100, min(SKETCHED, 2 * a_side * HALF_ROWS), miss / 10)
-    apart = store(_pairs_apart(_split_keys(met, groups).join(classes, "class_id"), percent, differences, a_side)
+    apart = store(_pairs_apart(_split_keys(met, groups).join(classes, "class_id"), percent, differences)
                   .join(pairs, ["a", "b"], "left_anti"))
     if not apart.isEmpty():
         groups = connected_components(links.union(confirmed(apart)), store)
@@ -215,7 +215,7 @@ def _split_keys(met: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.join(split, "key")
 
 
-def _pairs_apart(entries: DataFrame, percent: int, differences: int, a_side: int) -> DataFrame:
+def _pairs_apart(entries: DataFrame, percent: int, differences: int) -> DataFrame:
     """Pairs of different groups that share a table key and may still be similar enough.
 
     Two sets differ in at least as many shingles as their parity bits do, which
@@ -223,9 +223,8 @@ def _pairs_apart(entries: DataFrame, percent: int, differences: int, a_side: int
     out others. A key's largest group is only joined with the documents outside it.
     """
     bits = [f"p{k}" for k in range(PARITY_BITS // 64)]
-    halves = [(at, side, k) for at, side in (("i", "near"), ("j", "far")) for k in range(a_side)]
-    left = entries.selectExpr("key", "i", "j", "class_id", "group", "largest", "n",
-                              *(f"{side}[{k}] as {side}{k}" for _, side, k in halves), "sketch[0] as s0", "sketch[1] as s1",
+    left = entries.selectExpr("key", "i", "j", "class_id", "group", "largest", "n", "near", "far",
+                              "sketch[0] as s0", "sketch[1] as s1",
                               *(f"parity[{k}] as {name}" for k, name in enumerate(bits)))
     right = left.where("group <> largest").select(
         "key", *(F.col(c).alias(f"other_{c}") for c in left.columns if c not in ("key", "i", "j", "largest")))
@@ -235,11 +234,12 @@ def _pairs_apart(entries: DataFrame, percent: int, differences: int, a_side: int
         any_bit = " | ".join(f"shiftrightunsigned({x}, {k})" for k in range(4))
         return f"bit_count(({any_bit}) & {0x1111111111111111}L)"
 
-    first_met = " and ".join(f"({at} <= {k} or {side}{k} <> other_{side}{k})" for at, side, k in halves)
+    first_met = " and ".join(f"array_position(zip_with({side}, other_{side}, (x, y) -> x = y), true) = {at} + 1"
+                             for side, at in (("near", "i"), ("far", "j")))
     apart = " + ".join(f"bit_count({name} ^ other_{name})" for name in bits)
     return (left.join(right, "key")
-            .where(f"group <> other_group and (group = largest or class_id < other_class_id) and {first_met} "
+            .where(f"group <> other_group and (group = largest or class_id < other_class_id) "
                    f"and {100 + percent} * ({apart}) <= {100 - percent} * (n + other_n) "
                    f"and 100 * least(n, other_n) >= {percent} * greatest(n, other_n) "
-                   f"and {differing('s0')} + {differing('s1')} <= {differences}")
+                   f"and {differing('s0')} + {differing('s1')} <= {differences} and {first_met}")
             .select(F.least("class_id", "other_class_id").alias("a"), F.greatest("class_id", "other_class_id").alias("b")))
