@@ -1,9 +1,10 @@
-"""Great-circle geometry as Spark column expressions."""
+"""Great-circle geometry as Spark column expressions, and over arrays for work on whole batches."""
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +26,14 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
 
 
+def distances_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
+    """haversine_km over arrays that broadcast against each other."""
+    p1, p2 = np.radians(lat1), np.radians(lat2)
+    a = (np.sin(np.radians(lat2 - lat1) / 2) ** 2
+         + np.cos(p1) * np.cos(p2) * np.sin(np.radians(lon2 - lon1) / 2) ** 2)
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(a, 1)))
+
+
 def round_km(c: Column) -> Column:
     """Distance rounded half away from zero to two decimals."""
     return F.round(c, 2)

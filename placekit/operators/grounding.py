@@ -177,23 +177,23 @@ def number_recommendations(resolved: DataFrame, ranked: DataFrame) -> DataFrame:
     return marked.select("request_id", "rank", "poi_id", "number")
 
 
-def match_routes(requests: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Each request's visit history as a route of ranked places.
+def match_routes(requests: DataFrame, ranked: DataFrame, place_columns=("poi_id",)) -> DataFrame:
+    """Each request's visit history as a route of ranked places, with the given columns of each.
 
     A visit matches the best-ranked place whose name contains it, ignoring
     case. Unmatched visits drop; routes of fewer than two stops drop.
     """
     visits = requests.select("request_id", F.posexplode("history").alias("idx", "visit"))
     places = ranked.where(F.col("name").isNotNull()).select(
-        "request_id", "rank", "poi_id", F.lower("name").alias("lname"))
+        "request_id", "rank", *place_columns, F.lower("name").alias("lname"))
     j = visits.join(places, "request_id").where(
         F.col("lname").contains(F.lower(F.col("visit"))))
     best = j.groupBy("request_id", "idx", "visit").agg(
-        F.min_by(F.struct("rank", "poi_id"), F.col("rank")).alias("_b"))
+        F.min_by(F.struct("rank", *place_columns), F.col("rank")).alias("_b"))
     w = Window.partitionBy("request_id")
     stops = (best.withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") >= 2)
              .withColumn("stop", F.row_number().over(w.orderBy("idx")).cast("int")))
-    return stops.select("request_id", "stop", "visit", "_b.rank", "_b.poi_id")
+    return stops.select("request_id", "stop", "visit", "_b.*")
 
 
 def mentioned_pois(mentions: DataFrame, ranked: DataFrame) -> DataFrame:

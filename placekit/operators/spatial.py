@@ -1,4 +1,4 @@
-"""Radius search, the spatial range join and per-request top-k.
+"""Radius search around one point and the spatial range join.
 
 The range join is an equi-join on grid cells followed by the exact haversine
 filter: each place falls in one cell, each request is expanded to the cells its
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from ..functions.geo import KM_PER_DEGREE, haversine_km, lat_half_span_deg, lon_half_span_deg
 from ..functions.rules import TWIN_CITIES
 from ..schemas import SERVING_COLUMNS
-from ..session import parquet_store
 
 # Grid cell sizes in degrees; each divides 360 so the longitude grid wraps cleanly.
 CELL_SIZES = (0.01, 0.02, 0.025, 0.05, 0.1, 0.125, 0.2, 0.25, 0.5, 1.0, 2.0, 2.5, 5.0, 10.0)
@@ -33,8 +32,6 @@ BUCKET_SIDE = 500
 # Search radius per endpoint, in km.
 ENDPOINT_RADIUS_KM = {"/api/recommend": 100.0, "/api/nearby": 30.0}
 
-# Ranking of a request's places: nearest first, better documented first among
-# equal rounded distances, then id and name to make the order total.
 # Columns by which the range join partitions its pairs.
 BUCKET_KEY = ("cell_y", "cell_x", "p_bucket", "r_bucket")
 
@@ -43,6 +40,7 @@ RANK_COLUMNS = ("poi_id", "name", "data_quality_score")
 
 
 def rank_order() -> tuple[Column, ...]:
+    """Nearest first, better documented first among equal rounded distances, then by id and name."""
     return (F.asc("distance_km"), F.desc("data_quality_score"), F.asc_nulls_last("poi_id"),
             F.asc_nulls_last("name"))
 
@@ -173,8 +171,7 @@ def _broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
 def radius_join(requests: DataFrame, places: DataFrame, cell_deg: float | None = None,
                 zero_is_missing: bool = True, bucket_side: int = BUCKET_SIDE,
-                place_columns=None, partitions: int | None = None,
-                keep_keys: bool = False) -> DataFrame:
+                place_columns=None, partitions: int | None = None) -> DataFrame:
     """Pairs every request with every place within its radius.
 
     `requests` needs request_id, lat, lon, radius_km and category ('ALL' keeps
@@ -192,8 +189,7 @@ def radius_join(requests: DataFrame, places: DataFrame, cell_deg: float | None =
     2 / s of the pairs measured). Both sides are hash-partitioned on the
     bucket key into a fixed number of partitions, which adaptive execution
     leaves intact: their small input size says nothing about the pairs the
-    join will produce. keep_keys=True also returns the bucket key columns
-    (BUCKET_KEY), by which the pairs are partitioned.
+    join will produce.
     """
     spark = requests.sparkSession
     if cell_deg is None:
@@ -244,36 +240,16 @@ def radius_join(requests: DataFrame, places: DataFrame, cell_deg: float | None =
                          | (F.col("category") == F.col("req_category")))
              .withColumn("_d", d).where(F.col("_d") <= F.col("radius_km"))
              .withColumn("distance_km", F.round("_d", 2)))
-    extra = key if keep_keys else []
-    return pairs.select("request_id", *place_columns, "distance_km", *extra)
+    return pairs.select("request_id", *place_columns, "distance_km")
 
 
-def rank_per_request(pairs: DataFrame, k: int = 1000, partitions: int | None = None
-                     ) -> DataFrame:
+def rank_per_request(pairs: DataFrame, k: int = 1000) -> DataFrame:
     """Keeps each request's k best pairs in rank_order() and numbers them from 1.
 
-    When the pairs carry the range join's bucket key and k is below the
-    bucket size, each request's best k within every bucket are cut first, in
-    place: the join's output is
-    already partitioned by that key, so this needs no shuffle, and only the
-    survivors move. The final ranking then runs in an explicit number of
-    request partitions, which adaptive execution cannot collapse into a few
-    tasks on the grounds that the join's inputs were small.
+    This ranks pairs that are there anyway; to search for a request's nearest places, use nearest_places.
     """
-    spark = pairs.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = all(c in pairs.columns for c in BUCKET_KEY)
-    if keyed and k < BUCKET_SIDE:
-        local = Window.partitionBy("request_id", *BUCKET_KEY).orderBy(*rank_order())
-        pairs = (pairs.withColumn("_local", F.row_number().over(local))
-                 .where(F.col("_local") <= k).drop("_local"))
-    if keyed:
-        pairs = pairs.drop(*BUCKET_KEY)
     w = Window.partitionBy("request_id").orderBy(*rank_order())
-    return (pairs.repartition(partitions, "request_id")
-            .withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= k))
+    return pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
 NEAREST_COLUMNS = ("request_id", "rank", "poi_id", "name", "data_quality_score", "distance_km")
@@ -290,101 +266,3 @@ def with_search_radius(requests: DataFrame, radius_km: float | None = None,
         cond = F.col("endpoint") == F.lit(endpoint)
         expr = F.when(cond, F.lit(float(r))) if expr is None else expr.when(cond, F.lit(float(r)))
     return requests.withColumn("radius_km", expr)
-
-
-def _density_radius(places: DataFrame, k: int, zero_is_missing: bool = True,
-                    slack: float = 1.0) -> tuple[float, int]:
-    """(radius, usable places): a first search radius likely to hold k places.
-
-    From the places' count and bounding box (one small aggregate): the radius
-    of a circle holding k places at average density, times `slack`.
-    """
-    usable = places.where(_usable(F.col("latitude"), F.col("longitude"), zero_is_missing))
-    row = usable.agg(F.count(F.lit(1)).alias("n"), F.min("latitude").alias("s"),
-                     F.max("latitude").alias("n_"), F.min("longitude").alias("w"),
-                     F.max("longitude").alias("e")).first()
-    if not row or not row["n"]:
-        return 1.0, 0
-    mid = math.radians((row["s"] + row["n_"]) / 2)
-    h = max((row["n_"] - row["s"]) * KM_PER_DEGREE, 1.0)
-    w = max((row["e"] - row["w"]) * KM_PER_DEGREE * math.cos(mid), 1.0)
-    r = slack * math.sqrt(k * h * w / (math.pi * row["n"]))
-    return max(0.1, round(r, 2)), int(row["n"])
-
-
-def nearest_places(requests: DataFrame, places: DataFrame, k: int = 1000,
-                   place_columns=RANK_COLUMNS, first_radius_km: float | None = None,
-                   growth: float = 1.5, materialize=None) -> DataFrame:
-    """Each request's k nearest places within its own radius, ranked from 1.
-
-    Equal to ranking every pair of radius_join, but searched in rounds of
-    growing radius r_1 < r_2 < ...: a request is settled once it has k
-    places within r_i and its k-th rounded distance is strictly below r_i
-    (r_i has at most two decimals), because any place not yet seen lies
-    beyond r_i, rounds to at least r_i, and can neither enter the top k nor
-    tie with it. A request whose own radius is reached is settled as is.
-    Only unsettled requests go to the next round, so dense areas never
-    measure the far places at all. When k is a large share of all places
-    (a quarter or more), rounds cannot save much and one pass is used.
-
-    `requests` needs request_id, lat, lon, radius_km and category.
-    `materialize` stores each round's top-k rows (at most k per pending
-    request) and the requests still pending, and returns them read back, so
-    later rounds read them instead of recomputing earlier rounds' joins (the
-    plan would otherwise grow with every round). By default they go to a
-    fresh folder under the session's shared checkpoint folder.
-    """
-    one_pass = False
-    if first_radius_km is None:
-        first_radius_km, n = _density_radius(places, k)
-        one_pass = k * 4 >= n
-    max_r = requests.agg(F.max("radius_km")).first()[0]
-    if max_r is None or one_pass or first_radius_km >= max_r:
-        cell = choose_cell_deg(min(float(max_r or 30.0), 30.0))
-        return rank_per_request(radius_join(requests, places, place_columns=place_columns,
-                                            cell_deg=cell, keep_keys=True), k)
-    # Radii grow by growth, then growth^2, growth^3, ...: the first steps are
-    # fine-grained where most requests settle, later ones jump quickly for the
-    # few requests in sparse areas.
-    radii = []
-    r, step = float(first_radius_km), growth
-    while r < max_r:
-        radii.append(round(r, 2))
-        r *= step
-        step *= growth
-    radii.append(float(max_r))
-    if materialize is None:
-        materialize = parquet_store(requests.sparkSession, "nearest-rounds")
-
-    settled_parts = []
-    pending = requests.withColumn("_own", F.col("radius_km"))
-    for i, r in enumerate(radii):
-        last = i == len(radii) - 1
-        step = pending.withColumn("radius_km", F.least(F.col("_own"), F.lit(r)))
-        pairs = radius_join(step, places, cell_deg=choose_cell_deg(r),
-                            place_columns=place_columns, keep_keys=True)
-        top = rank_per_request(pairs, k)
-        if last:
-            settled_parts.append(top)
-            break
-        top = materialize(top)
-        kth = top.where(F.col("rank") == k).select("request_id", "distance_km")
-        done_ids = (pending.select("request_id", "_own")
-                    .join(kth, "request_id", "left")
-                    .where((F.col("_own") <= F.lit(r)) | (F.col("distance_km") < F.lit(r)))
-                    .select("request_id"))
-        settled_parts.append(top.join(done_ids, "request_id", "left_semi"))
-        pending = materialize(pending.join(done_ids, "request_id", "left_anti"))
-    out = settled_parts[0]
-    for p in settled_parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def widening_topk(requests: DataFrame, places: DataFrame, k: int = 20,
-                  radius_km: float = 100.0, first_radius_km: float | None = None,
-                  growth: float = 2.0, materialize=None) -> DataFrame:
-    """Top-k places per request within one radius for all, searched in rounds."""
-    return nearest_places(requests.withColumn("radius_km", F.lit(float(radius_km))), places,
-                          k=k, first_radius_km=first_radius_km, growth=growth,
-                          materialize=materialize)

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import curate, grounding, prepare, profile, reports, spatial
+from ..operators import curate, duplicates, grounding, prepare, profile, reports, spatial, visits
+from ..operators.nearest import index_places, nearest_places
 from ..operators.requests import NEARBY, RECOMMEND, latest_histories, parse_requests
 from ..schemas import PROCESSED_COLUMNS
-from ..session import work_folder
+from ..session import parquet_store, work_folder
 from ..sources import csv_files, raw_load
 from ..sources.tables import read_table
 from . import jobs, layers
@@ -158,15 +159,14 @@ def _search_requests(spark: SparkSession, folder: str, radius_km: float | None =
 
 
 def _pairs(spark: SparkSession, folder: str, radius_km: float | None = None,
-           endpoint: str | None = None, columns=spatial.RANK_COLUMNS,
-           keep_keys: bool = False) -> DataFrame:
+           endpoint: str | None = None, columns=spatial.RANK_COLUMNS) -> DataFrame:
     reqs = _search_requests(spark, folder, radius_km)
     if endpoint is not None:
         reqs = reqs.where(reqs.endpoint == endpoint)
     radii = [radius_km] if radius_km is not None else list(spatial.ENDPOINT_RADIUS_KM.values())
     cell = spatial.choose_cell_deg(min(radii))
     return spatial.radius_join(reqs, serving_pois(spark, folder), cell_deg=cell,
-                               place_columns=columns, keep_keys=keep_keys)
+                               place_columns=columns)
 
 
 def radius_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,8 +185,7 @@ def ranked_places(spark: SparkSession, folder: str, k: int = 1000,
         reqs = reqs.where(F.col("endpoint") == endpoint)
     if only is not None:
         reqs = reqs.join(only.select("request_id").distinct(), "request_id", "left_semi")
-    return spatial.nearest_places(reqs, serving_pois(spark, folder), k=k,
-                                  place_columns=columns)
+    return nearest_places(reqs, serving_pois(spark, folder), k, columns)
 
 
 def nearest_per_request(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,9 +200,22 @@ def nearby_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def widening_radius_topk(spark: SparkSession, folder: str, k: int = 20,
                          radius_km: float = 100.0) -> DataFrame:
-    reqs = typed_requests(spark, folder)
-    out = spatial.widening_topk(reqs, serving_pois(spark, folder), k=k, radius_km=radius_km)
-    return out.select(*spatial.NEAREST_COLUMNS)
+    """The k nearest places of every request; radius_km bounds the search of recommendation requests."""
+    reqs = spatial.with_search_radius(typed_requests(spark, folder),
+                                      radii={**spatial.ENDPOINT_RADIUS_KM, RECOMMEND: radius_km})
+    return nearest_places(reqs, serving_pois(spark, folder), k).select(*spatial.NEAREST_COLUMNS)
+
+
+def next_visit_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Which category of place tends to follow which on visitors' latest routes."""
+    requests = parse_requests(read_table(spark, folder, "tour_requests"))
+    latest = parquet_store(spark, "latest-requests")(visits.latest_requests(requests))
+    places = index_places(serving_pois(spark, folder))
+    return visits.next_visit_patterns(visits.session_routes(latest, places))
+
+
+def merge_duplicate_places(spark: SparkSession, folder: str) -> DataFrame:
+    return duplicates.merge_duplicate_places(serving_pois(spark, folder))
 
 
 def request_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -468,3 +480,14 @@ def latest_histories_stream(spark: SparkSession, folder: str) -> DataFrame:
     rs.run_history_stream(spark, table_path(folder, "request_log") + "*", f"{work}/out",
                           f"{work}/checkpoint")
     return rs.current_histories(spark, f"{work}/out")
+
+
+def session_routes_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Every session's current route, a row per stop, kept up to date from the stream of tour requests."""
+    from ..sources.tables import table_path
+    from ..streaming import requests_stream as rs
+    work = work_folder(spark, "routes-stream")
+    rs.run_routes_stream(spark, table_path(folder, "tour_requests") + "*", index_places(serving_pois(spark, folder)),
+                         f"{work}/out", f"{work}/checkpoint")
+    return visits.route_stops(rs.current_routes(spark, f"{work}/out")).select(
+        "session_id", "stop", "visit", "request_id", "rank", "poi_id", "latitude", "longitude")

@@ -1,10 +1,12 @@
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from placekit.functions.geo import haversine_km
 from placekit.operators import spatial
+from placekit.operators.nearest import nearest_places
 
 PLACE_SCHEMA = ("poi_id string, name string, category string, data_quality_score int, "
                 "latitude double, longitude double")
@@ -89,12 +91,34 @@ def test_grid_join_equals_brute_force(spark):
 def test_nearest_places_equals_full_ranking(spark, k):
     places, reqs = odd_world(spark)
     full = spatial.rank_per_request(spatial.radius_join(reqs, places, cell_deg=1.0), k)
-    rounds = spatial.nearest_places(reqs, places, k=k, first_radius_km=0.5, growth=3.0)
+    found = nearest_places(reqs, places, k)
     cols = ["request_id", "rank", "poi_id", "name", "data_quality_score", "distance_km"]
-    a, b = full.select(cols), rounds.select(cols)
+    a, b = full.select(cols), found.select(cols)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_nearest_places_in_crowds_and_empty_land(spark):
+    chance = random.Random(4)
+    # Half of all places stand at one point, others around it, and a few far away.
+    spots = [(44.9, -93.2)] * 300 + [(44.9 + chance.gauss(0, 0.02), -93.2 + chance.gauss(0, 0.02)) for _ in range(250)] + \
+        [(44.9 + chance.uniform(-2, 2), -93.2 + chance.uniform(-2, 2)) for _ in range(50)]
+    places = places_df(spark, [(f"p{n % 590}", f"n{n % 3}", "AB"[n % 2], n % 6, *spot) for n, spot in enumerate(spots)])
+    reqs = requests_df(spark, [(n, 44.9 + chance.gauss(0, 0.1 * (n % 9)), -93.2 + chance.gauss(0, 0.1 * (n % 9)),
+                                chance.choice([30.0, 100.0]), chance.choice(["ALL", "ALL", "A", "none"]))
+                               for n in range(120)])
+    for k in (7, 40):
+        full = spatial.rank_per_request(spatial.radius_join(reqs, places, cell_deg=0.25), k)
+        found = nearest_places(reqs, places, k)
+        cols = ["request_id", "rank", "poi_id", "name", "data_quality_score", "distance_km"]
+        assert full.select(cols).exceptAll(found.select(cols)).count() == 0 and found.count() == full.count()
+
+
+def test_no_requests_and_no_places(spark):
+    places, reqs = odd_world(spark)
+    assert nearest_places(reqs.limit(0), places).count() == 0
+    assert nearest_places(reqs, places.limit(0)).count() == 0
+
+
 def test_nearby_pois_is_a_ranked_top_k(spark, sf0001):
     from placekit.plans import catalog
     df = catalog.nearby_pois(spark, sf0001)
