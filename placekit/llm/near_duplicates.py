@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placekit.llm.components import connected_components
+from placekit.operators.components import connected_components
 from placekit.llm.words import NOT_SPACE, ODD, Words, find_words, mixed, run_hashes, runs_inside, slices
 from placekit.session import parquet_store
 

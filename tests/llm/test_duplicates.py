@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from placekit.llm.components import connected_components
+from placekit.operators.components import connected_components
 from placekit.llm.line_dedup import without_repeated_lines
 from placekit.llm.near_duplicates import near_duplicates
 from placekit.llm.passage_dedup import without_repeated_passages
