@@ -165,6 +165,27 @@ def resolve_mentions(mentions: DataFrame, ranked: DataFrame) -> DataFrame:
                        "_b.name", "_b.distance_km")
 
 
+def audit_replies(replies: DataFrame, mentions: DataFrame, resolved: DataFrame) -> DataFrame:
+    """How well each model reply keeps to the places it was given, one row per request_id.
+
+    mentions are the distinct place names in the reply, matched those that resolve_mentions found among the
+    request's places, unlisted the others. exact_names counts matched names written exactly as the place's;
+    max_km_gap is the largest difference between a quoted distance and the real one, NULL if none is quoted.
+    """
+    found = resolved.select("request_id", "mention", F.col("name").alias("place"), F.col("distance_km").alias("km"))
+    counts = first_mentions(mentions).join(found, ["request_id", "mention"], "left").groupBy("request_id").agg(
+        F.count("*").alias("mentions"), F.count("km").alias("matched"),
+        F.count_if(F.col("mention") == F.col("place")).alias("exact_names"),
+        F.max(F.abs(F.col("quoted_km") - F.col("km"))).alias("max_km_gap"))
+
+    def number(name: str) -> Column:
+        return F.coalesce(name, F.lit(0)).cast("int").alias(name)
+
+    return (replies.select("request_id").distinct().join(counts, "request_id", "left")
+            .withColumn("unlisted", F.col("mentions") - F.col("matched"))
+            .select("request_id", *map(number, ("mentions", "matched", "unlisted", "exact_names")), "max_km_gap"))
+
+
 def number_recommendations(resolved: DataFrame, ranked: DataFrame) -> DataFrame:
     """Numbers the distinct matched (name, distance) pairs in reply order and
     marks every ranked place that carries a numbered pair."""

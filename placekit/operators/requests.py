@@ -39,7 +39,7 @@ def _absent(x: Column) -> Column:
 
 
 def _coordinate(x: Column, default: float) -> tuple[Column, Column]:
-    """(value, ok) of a coordinate: a JSON number, or text holding a decimal number."""
+    """(value, ok) of a coordinate: a finite JSON number, or text holding a finite decimal number."""
     kind = _kind(x)
     text = F.try_variant_get(x, "$", "string")
     numeric = (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL") | \
@@ -49,7 +49,7 @@ def _coordinate(x: Column, default: float) -> tuple[Column, Column]:
              .when(numeric, F.try_variant_get(x, "$", "double"))
              .when(from_text, F.trim(text).try_cast("double")))
     ok = _absent(x) | numeric | from_text
-    return value, ok & value.isNotNull()
+    return value, ok & value.isNotNull() & (F.abs(value) < float("inf"))
 
 
 def _truthy(x: Column) -> Column:
@@ -70,8 +70,27 @@ def _text(x: Column, default: str) -> Column:
     return F.when(_absent(x), F.lit(default)).otherwise(F.try_variant_get(x, "$", "string"))
 
 
+def _with_parsed_body(log: DataFrame) -> DataFrame:
+    """Adds the body as VARIANT in _v; of a field that is sent twice, the last value counts.
+
+    The setting for repeated fields is read while the column is analyzed, so it is put back at once.
+    """
+    conf, name = log.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        return log.withColumn("_v", F.try_parse_json("body"))
+    finally:
+        conf.set(name, before)
+
+
+def _strings(x: Column) -> Column:
+    """The strings of a JSON list in order, without its other entries; empty if it is no list."""
+    texts = F.filter(F.try_variant_get(x, "$", "array<variant>"), lambda e: F.schema_of_variant(e) == "STRING")
+    return F.coalesce(F.transform(texts, lambda e: F.variant_get(e, "$", "string")), F.array().cast("array<string>"))
+
+
 def _typed(log: DataFrame, region: Region, dedup: bool = True) -> DataFrame:
-    body = F.try_parse_json("body")
     v = F.col("_v")
     lat, lat_ok = _coordinate(_field(v, "lat"), region.default_lat)
     lon, lon_ok = _coordinate(_field(v, "lon"), region.default_lon)
@@ -84,14 +103,13 @@ def _typed(log: DataFrame, region: Region, dedup: bool = True) -> DataFrame:
     nearby = F.col("endpoint") == NEARBY
     if dedup:
         log = log.dropDuplicates(["request_id"])
-    return (log.withColumn("_v", body)
+    return (_with_parsed_body(log)
             .select(
                 "request_id", F.col("received_at").cast("timestamp").alias("ts"), "endpoint",
                 "body", reason.alias("reason"),
                 lat.alias("lat"), lon.alias("lon"),
                 _text(_field(v, "message"), DEFAULT_MESSAGE).alias("message"),
-                F.coalesce(F.try_variant_get(history, "$", "array<string>"),
-                           F.array().cast("array<string>")).alias("history"),
+                _strings(history).alias("history"),
                 _text(_field(v, "session_id"), "default").alias("session_id"),
                 _text(_field(v, "ethnicity"), "Any").alias("ethnicity"),
                 F.when(nearby, F.lit("ALL"))
@@ -107,7 +125,7 @@ def parse_requests(log: DataFrame, region: Region = TWIN_CITIES,
 
     Repeated deliveries (same request_id) count once. Missing or null fields
     take their defaults; a body that is not a JSON object, or a coordinate that
-    is neither a number nor decimal text, rejects the request. dedup=False
+    is neither a finite number nor decimal text of one, rejects the request. dedup=False
     skips the deduplication for input that is already unique per request.
     """
     return _typed(log, region, dedup).where(F.col("reason").isNull()).select(*REQUEST_COLUMNS)

@@ -325,6 +325,14 @@ def resolve_mentions(spark: SparkSession, folder: str) -> DataFrame:
                                                        only=_replied(spark, folder)))
 
 
+def audit_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """How well every model reply keeps to the places it was given."""
+    mentions = parquet_store(spark, "mentions")(extract_mentions(spark, folder))
+    ranked = recommend_ranked(spark, folder, only=_replied(spark, folder))
+    return grounding.audit_replies(read_table(spark, folder, "llm_replies"), mentions,
+                                   grounding.resolve_mentions(mentions, ranked))
+
+
 def number_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     ranked = recommend_ranked(spark, folder, only=_replied(spark, folder))
     return grounding.number_recommendations(
@@ -454,6 +462,13 @@ def publish_layers(spark: SparkSession, folder: str) -> DataFrame:
     return layers.publish_layers(_raw(spark, folder), root)
 
 
+def build_places_from_map(spark: SparkSession, folder: str) -> DataFrame:
+    root = work_folder(spark, "warehouse")
+    run = root.rsplit("-", 1)[-1]
+    return layers.build_places_from_map(read_table(spark, folder, "osm_elements"), read_table(spark, folder, "outline_points"),
+                                        root, f"raw_poi_{run}", f"cur_poi_{run}", f"agg_poi_{run}")
+
+
 def build_aggregation_layer(spark: SparkSession, folder: str) -> DataFrame:
     root = work_folder(spark, "warehouse")
     db = "agg_poi_" + root.rsplit("-", 1)[-1]

@@ -8,8 +8,12 @@ drops its properties, so every write is followed by tagging it again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import curate, reports
+from ..functions.rules import THEMES
+from ..operators import curate, prepare, reports
+from ..schemas import RAW_COLUMNS, RAW_MAX_LENGTH, RAW_NUMERIC
+from ..session import parquet_store
 
 TAG_KEY = "project"
 DEFAULT_TAG = "poi-analytics"
@@ -110,6 +114,36 @@ def publish_layers(raw: DataFrame, root: str, raw_db: str = "raw_poi",
         out, "schema_name string, table_name string, total_rows long, total_columns int")
 
 
+def build_places_from_map(elements: DataFrame, vertices: DataFrame, root: str, raw_db: str = "raw_poi",
+                          curated_db: str = "cur_poi", aggregate_db: str = "agg_poi", value: str = DEFAULT_TAG) -> DataFrame:
+    """The whole way from map elements and their outlines to stored raw, curated and aggregate tables.
+
+    Of elements with one number, the one with the first theme counts, and in it a node before a way before a
+    relation. Elements without a usable name are dropped, records with a value that is too long for the raw table are kept
+    apart with a reason, and the others go through publish_layers. Returns the stored processed places. Under
+    root, rejected/ holds the records kept apart, and audit/ how many elements were extracted, unnamed,
+    rejected and loaded. A rerun replaces all of them with the same rows.
+    """
+    spark = elements.sparkSession
+    themes, kinds = [t[0] for t in THEMES], ["node", "way", "relation"]
+    extracts = prepare.extract_themes(elements, vertices)
+    extracts = extracts.withColumns({c: F.col(c).cast("string") for c in ("osm_id", "osm_lat", "osm_lon")}).withColumns({
+        "source_rank": F.array_position(F.array(*map(F.lit, themes)), F.col("theme")),
+        "line_no": F.array_position(F.array(*map(F.lit, kinds)), F.col("osm_type"))})
+    merged = parquet_store(spark, "map-extracts")(prepare.merge_extracts(extracts))
+    raw = prepare.expand_cuisines(prepare.classify_rows(prepare.drop_unnamed(merged))).select(*RAW_COLUMNS)
+    too_long = F.greatest(F.lit(False), *(F.coalesce(F.length(c) > n, F.lit(False)) for c, n in RAW_MAX_LENGTH.items()))
+    raw = raw.withColumns({c: F.col(c).cast("double") for c in RAW_NUMERIC}).withColumn(
+        "reason", F.when(too_long, F.lit("too_long")))
+    raw.where("reason is not null").write.mode("overwrite").parquet(f"{root}/rejected")
+    publish_layers(raw.where("reason is null").drop("reason"), root, raw_db, curated_db, aggregate_db, value)
+    processed = spark.table(f"`{curated_db}`.`processed`")
+    cleaned = prepare.cleaning_audit(merged).select(F.col("rows_in").alias("extracted"), F.col("dropped_no_name").alias("unnamed"))
+    cleaned.withColumns({"rejected": F.lit(spark.read.parquet(f"{root}/rejected").count()),
+                         "loaded": F.lit(processed.count())}).write.mode("overwrite").parquet(f"{root}/audit")
+    return processed
+
+
 def refresh_processed(spark: SparkSession, curated_db: str = "cur_poi",
                       value: str = DEFAULT_TAG) -> DataFrame:
     """The weekly refresh: NAMES and PROCESSED rebuilt from the stored FINAL.

@@ -51,3 +51,12 @@ def test_latest_history_wins_even_when_empty(spark):
     got = {r.session_id: (r.history, r.request_id) for r in
            latest_histories(parse_requests(log)).collect()}
     assert got == {"s": ([], 3), "default": (["x"], 5)}
+
+
+def test_repeated_fields_mixed_histories_and_endless_numbers(spark):
+    log = log_df(spark, [(1, 0, "/api/recommend", '{"lat": 44.9, "lat": 45, "history": ["a", 5, null, "b", ["c"]]}'),
+                         (2, 0, "/api/recommend", '{"lat": "1e999"}'), (3, 0, "/api/recommend", '{"lon": "-1e999"}'),
+                         (4, 0, "/api/recommend", '{"history": "a"}')])
+    assert {r.request_id: (r.lat, r.history) for r in parse_requests(log).collect()} == {
+        1: (45.0, ["a", "b"]), 4: (44.9778, [])}
+    assert {r.request_id: r.reason for r in rejected_requests(log).collect()} == {2: "bad_lat", 3: "bad_lon"}
