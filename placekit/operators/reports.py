@@ -13,17 +13,21 @@ from pyspark.sql import functions as F
 
 from ..functions.rules import CATEGORY_COLUMNS, NO_ETHNICITY_LABEL, TWIN_CITIES, Region
 from ..functions.text import half_up_ratio
+from ..session import parquet_store
+from .numbering import number_rows
 
 
 def _ranked(df: DataFrame, order, n: int | None) -> DataFrame:
     """Keep the first n rows in `order` and number them from 1 as `rank`.
 
     The limit runs first (a top-k that never sorts the whole input), so the
-    window that numbers the survivors sees at most n rows.
+    window that numbers the survivors sees at most n rows. Without a limit, the
+    rows are numbered range by range, each in a task of its own.
     """
-    top = df.orderBy(*order)
-    if n is not None:
-        top = top.limit(n)
+    if n is None:
+        ranked = number_rows(df, list(order), "rank", parquet_store(df.sparkSession, "ranked"))
+        return ranked.withColumn("rank", F.col("rank").cast("int"))
+    top = df.orderBy(*order).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
