@@ -8,11 +8,16 @@ the per-column top-k is a WindowGroupLimit that keeps k rows per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from ..functions.text import half_up_ratio
+from ..session import parquet_store
+
+QUARTILES = (0.25, 0.5, 0.75)
 
 
 def _stack(df: DataFrame, columns) -> DataFrame:
@@ -95,55 +100,35 @@ def _moments(stacked: DataFrame) -> DataFrame:
         F.stddev_samp("v").alias("std"), F.min("v").alias("min"), F.max("v").alias("max"))
 
 
-def _exact_quartiles(stacked: DataFrame, accuracy: int = 100_000) -> DataFrame:
+def _exact_quartiles(stacked: DataFrame) -> DataFrame:
     """Exact linearly interpolated quartiles without gathering a column in one task.
 
-    An approximate pass brackets each quartile's two neighbouring ranks
-    between two values; a counting pass finds how many values lie below the
-    lower bracket, and only the values inside the bracket (about
-    4 * count / accuracy of them) are sorted to read off the exact ranks. A
-    bracket that misses (never expected from the sketch's error bound) falls
-    back to the whole column for that quartile.
+    Equal values become one row with a count, so a frequent value costs one row per task. The distinct
+    values are stored in order, range by range; the ranges' row counts tell which of them hold a
+    quartile's two neighbouring ranks, and running sums of the counts are taken in those ranges only.
     """
-    qs = (0.25, 0.5, 0.75)
-    margin = 2.0 / accuracy
-    probes = sorted({max(0.0, min(1.0, q + s * margin)) for q in qs for s in (-1, 1)})
-    sketch = stacked.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", probes, accuracy).alias("_p"))
-    idx = {p: i for i, p in enumerate(probes)}
-    brackets = sketch.select("column_name", "n", F.explode(F.array(*[
-        F.struct(F.lit(q).alias("q"),
-                 F.col("_p")[idx[max(0.0, q - margin)]].alias("lo"),
-                 F.col("_p")[idx[min(1.0, q + margin)]].alias("hi"))
-        for q in qs])).alias("b")).select("column_name", "n", "b.*")
-    # Target ranks (0-based) around position q * (n - 1).
-    brackets = (brackets.withColumn("pos", F.col("q") * (F.col("n") - 1))
-                .withColumn("r0", F.floor("pos").cast("long"))
-                .withColumn("r1", F.ceil("pos").cast("long")))
-    tagged = stacked.join(F.broadcast(brackets), "column_name")
-    below = tagged.groupBy("column_name", "q").agg(
-        F.count_if(F.col("v") < F.col("lo")).alias("below"),
-        F.count_if((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))).alias("inside"))
-    checked = brackets.join(below, ["column_name", "q"]).withColumn(
-        "hit", (F.col("below") <= F.col("r0")) & (F.col("below") + F.col("inside") > F.col("r1")))
-    # Inside a hit bracket, rank the few values there; otherwise rank the whole column.
-    cand = tagged.join(F.broadcast(checked.select("column_name", "q", "hit", "below")),
-                       ["column_name", "q"]).where(
-        ~F.col("hit") | ((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))))
-    w = Window.partitionBy("column_name", "q").orderBy("v")
-    ranked = cand.withColumn(
-        "rk", F.row_number().over(w) - 1 + F.when(F.col("hit"), F.col("below")).otherwise(0))
-    picked = ranked.where((F.col("rk") == F.col("r0")) | (F.col("rk") == F.col("r1")))
-    vals = picked.groupBy("column_name", "q", "pos", "r0").agg(
-        F.max_by("v", F.col("rk") == F.col("r0")).alias("v0"),
-        F.max_by("v", F.col("rk") != F.col("r0")).alias("v1raw"),
-        F.count(F.lit(1)).alias("k"))
-    v1 = F.when(F.col("k") > 1, F.col("v1raw")).otherwise(F.col("v0"))
-    interp = F.col("v0") + (F.col("pos") - F.col("r0")) * (v1 - F.col("v0"))
-    return (vals.select("column_name", "q", interp.alias("value"))
-            .groupBy("column_name").pivot("q", list(qs)).agg(F.first("value"))
-            .withColumnsRenamed({"0.25": "p25", "0.5": "p50", "0.75": "p75"}))
+    store = parquet_store(stacked.sparkSession, "value-counts")
+    counts = stacked.groupBy("column_name", "v").agg(F.count("*").alias("n"))
+    placed = store(counts.repartitionByRange("column_name", "v").withColumn("part", F.spark_partition_id()))
+    column = Window.partitionBy("column_name")
+    parts = (placed.groupBy("column_name", "part").agg(F.sum("n").alias("rows"))
+             .withColumn("upto", F.sum("rows").over(column.orderBy("part")))
+             .withColumn("last", F.sum("rows").over(column) - 1))
+    quartiles = F.explode(F.array(*map(F.lit, QUARTILES)))
+    # Ranks count from 0; a quartile lies at position q * (count - 1), on a rank or between two.
+    wanted = (parts.select("*", quartiles.alias("q")).withColumn("at", F.col("q") * F.col("last"))
+              .select("column_name", "part", "q", "at", (F.col("upto") - F.col("rows")).alias("before"), "upto")
+              .where("floor(at) < upto and ceil(at) >= before"))
+    starts = wanted.select("column_name", "part", "before").distinct()
+    running = F.sum("n").over(Window.partitionBy("column_name", "part").orderBy("v"))
+    ranked = placed.join(starts, ["column_name", "part"]).withColumn("end", F.col("before") + running)
+    found = (ranked.drop("before").join(wanted, ["column_name", "part"])
+             .where("floor(at) < end and ceil(at) >= end - n")
+             .groupBy("column_name", "q", "at").agg(F.min("v").alias("v0"), F.max("v").alias("v1")))
+    between = F.col("v0") + (F.col("at") - F.floor("at")) * (F.col("v1") - F.col("v0"))
+    value = F.when(F.col("v0") == F.col("v1"), F.col("v0")).otherwise(between)
+    return found.groupBy("column_name").agg(*(
+        F.max(F.when(F.col("q") == q, value)).alias(f"p{100 * q:.0f}") for q in QUARTILES))
 
 
 def describe_numeric(tables: dict[str, DataFrame], approx: bool = False,
@@ -165,7 +150,7 @@ def describe_numeric(tables: dict[str, DataFrame], approx: bool = False,
         qs = qs.select("column_name", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
                        F.col("_q")[2].alias("p75"))
     else:
-        qs = _exact_quartiles(stacked, accuracy)
+        qs = _exact_quartiles(stacked)
     out = moments.join(qs, "column_name", "left")
     return out.select("column_name", F.col("count").cast("long"), "mean", "std", "min", "p25",
                       "p50", "p75", "max").orderBy("column_name")
@@ -221,15 +206,25 @@ def category_path_preview(raw: DataFrame, n: int = 8) -> DataFrame:
                       "poi_id", "name", "path")
 
 
-def stage_shapes(stages: list[tuple[str, DataFrame, int]]) -> DataFrame:
-    """Rows and columns of each named stage: (stage, DataFrame, width) in, one row each."""
-    out = None
-    for name, df, width in stages:
-        row = df.agg(F.count(F.lit(1)).alias("total_rows")).select(
-            F.lit(name).alias("stage"), "total_rows", F.lit(width).cast("int")
-            .alias("total_columns"))
-        out = row if out is None else out.unionByName(row)
-    return out
+def stage_shapes(first: tuple[str, DataFrame], steps: list[tuple[str, Callable[[DataFrame], DataFrame]]]) -> DataFrame:
+    """Rows and columns of a table and of every stage made from it, one row each.
+
+    first names the table, and each step names a stage and makes it from the stage before. All rows go
+    through all stages once and are counted on their way. Steps must not shuffle: rows counted before a
+    shuffle could be counted again when an executor is lost.
+    """
+    name, stage = first
+    shapes = []
+    for next_name, step in [*steps, (None, None)]:
+        counted = Observation()
+        shapes.append((name, counted, len(stage.columns)))
+        stage = stage.observe(counted, F.count(F.lit(1)).alias("total_rows"))
+        if step:
+            name, stage = next_name, step(stage)
+    stage.write.format("noop").mode("overwrite").save()
+    return stage.sparkSession.createDataFrame(
+        [(name, counted.get.get("total_rows", 0), width) for name, counted, width in shapes],
+        "stage string, total_rows long, total_columns int")
 
 
 def null_label(c: Column, label: str) -> Column:

@@ -391,23 +391,12 @@ def export_processed_csv(spark: SparkSession, folder: str) -> DataFrame:
 # Profiles and checks
 
 def stage_shapes(spark: SparkSession, folder: str) -> DataFrame:
-    merged = _merged(spark, folder).drop("source_rank", "line_no")
-    named = prepare.drop_unnamed(merged)
-    classified = prepare.classify_rows(named)
-    expanded = prepare.expand_cuisines(classified)
-    raw = _raw(spark, folder)
-    base = curate.curate_base(raw)
-    address = curate.curate_address(base)
-    enriched = curate.curate_enriched(address)
-    hours = curate.curate_hours(enriched)
-    final = curate.curate_final(hours)
-    names = curate.curate_names(final)
-    processed = curate.curate_processed(names)
-    stages = [("merged", merged), ("named", named), ("classified", classified),
-              ("expanded", expanded), ("raw", raw), ("base", base), ("address", address),
-              ("enriched", enriched), ("hours", hours), ("final", final), ("names", names),
-              ("processed", processed), ("view", curate.curated_view(final))]
-    return profile.stage_shapes([(n, df, len(df.columns)) for n, df in stages])
+    """Rows and columns of every preparation and curation stage; each source table is read once."""
+    prepared = profile.stage_shapes(("merged", _merged(spark, folder).drop("source_rank", "line_no")), [
+        ("named", prepare.drop_unnamed), ("classified", prepare.classify_rows), ("expanded", prepare.expand_cuisines)])
+    # The view's columns come through NAMES and PROCESSED unchanged, so it can be counted last.
+    curated = profile.stage_shapes(("raw", _raw(spark, folder)), [*layers.CURATED, ("view", curate.curated_view)])
+    return prepared.unionByName(curated)
 
 
 def raw_cities_covered(spark: SparkSession, folder: str) -> DataFrame:
@@ -457,6 +446,77 @@ def category_path_preview(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Layers in the catalog
 
+def _new_database(spark: SparkSession, prefix: str) -> str:
+    """A new database for one run, with its tables under the shared working folder."""
+    root = work_folder(spark, "warehouse")
+    database = f"{prefix}_{root.rsplit('-', 1)[-1]}"
+    layers.create_schemas(spark, root, (database,))
+    return database
+
+
+def _store_curated(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return layers.store_curated(_raw(spark, folder), _new_database(spark, "cur_poi"), name)
+
+
+def store_base(spark: SparkSession, folder: str) -> DataFrame:
+    return _store_curated(spark, folder, "base")
+
+
+def store_address(spark: SparkSession, folder: str) -> DataFrame:
+    return _store_curated(spark, folder, "address")
+
+
+def store_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    return _store_curated(spark, folder, "enriched")
+
+
+def store_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return _store_curated(spark, folder, "hours")
+
+
+def store_final(spark: SparkSession, folder: str) -> DataFrame:
+    return _store_curated(spark, folder, "final")
+
+
+def store_names(spark: SparkSession, folder: str) -> DataFrame:
+    return _store_curated(spark, folder, "names")
+
+
+def store_processed(spark: SparkSession, folder: str) -> DataFrame:
+    return _store_curated(spark, folder, "processed")
+
+
+def publish_curated_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores FINAL and publishes the curated view over it."""
+    database = _new_database(spark, "cur_poi")
+    layers.store_curated(_raw(spark, folder), database, "final")
+    return layers.publish_view(spark, database)
+
+
+def _store_aggregate(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return layers.store_aggregate(processed_layer(spark, folder), _new_database(spark, "agg_poi"), name)
+
+
+def store_postcode_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return _store_aggregate(spark, folder, "postcode_categories")
+
+
+def store_food_diversity(spark: SparkSession, folder: str) -> DataFrame:
+    return _store_aggregate(spark, folder, "food_diversity")
+
+
+def store_city_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return _store_aggregate(spark, folder, "city_quality")
+
+
+def store_city_category_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    return _store_aggregate(spark, folder, "city_category_pivot")
+
+
+def store_city_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return _store_aggregate(spark, folder, "city_summary")
+
+
 def publish_layers(spark: SparkSession, folder: str) -> DataFrame:
     root = work_folder(spark, "warehouse")
     return layers.publish_layers(_raw(spark, folder), root)
@@ -470,10 +530,7 @@ def build_places_from_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_aggregation_layer(spark: SparkSession, folder: str) -> DataFrame:
-    root = work_folder(spark, "warehouse")
-    db = "agg_poi_" + root.rsplit("-", 1)[-1]
-    layers.create_schemas(spark, root, (db,))
-    return layers.build_aggregation_layer(processed_layer(spark, folder), db)
+    return layers.build_aggregation_layer(processed_layer(spark, folder), _new_database(spark, "agg_poi"))
 
 
 # ---------------------------------------------------------------------------

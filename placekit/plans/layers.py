@@ -81,6 +81,41 @@ CURATED = (("base", curate.curate_base), ("address", curate.curate_address),
            ("processed", curate.curate_processed))
 
 
+def store_curated(raw: DataFrame, database: str, name: str, value: str = DEFAULT_TAG) -> DataFrame:
+    """Writes one curated table straight from the raw rows, tags it and returns it as stored.
+
+    The steps up to it are one projection over raw, so no table before it has to exist.
+    """
+    rows = raw
+    for step_name, step in CURATED:
+        rows = step(rows)
+        if step_name == name:
+            replace_table(rows, f"`{database}`.`{name}`", value)
+            return raw.sparkSession.table(f"`{database}`.`{name}`")
+    raise ValueError(f"no curated table is called {name!r}")
+
+
+def publish_view(spark: SparkSession, database: str, value: str = DEFAULT_TAG) -> DataFrame:
+    """Makes the curated view over the stored FINAL table, tags it and returns its rows."""
+    shown = curate.curated_view(spark.table(f"`{database}`.`final`")).columns
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`curated_view` AS SELECT "
+              + ", ".join(f"`{c}`" for c in shown) + f" FROM `{database}`.`final`")
+    tag(spark, f"`{database}`.`curated_view`", value, view=True)
+    return spark.table(f"`{database}`.`curated_view`")
+
+
+def store_aggregate(processed: DataFrame, database: str, name: str, value: str = DEFAULT_TAG) -> DataFrame:
+    """Writes one aggregate table, tags it and returns it as stored.
+
+    The city summary is made from the stored pivot, which is written with it, so the two always agree.
+    """
+    rows = aggregate_tables(processed)[name]
+    if name == "city_summary":
+        rows = reports.city_summary(store_aggregate(processed, database, "city_category_pivot", value))
+    replace_table(rows, f"`{database}`.`{name}`", value)
+    return processed.sparkSession.table(f"`{database}`.`{name}`")
+
+
 def publish_layers(raw: DataFrame, root: str, raw_db: str = "raw_poi",
                    curated_db: str = "cur_poi", aggregate_db: str = "agg_poi",
                    value: str = DEFAULT_TAG) -> DataFrame:
@@ -103,10 +138,7 @@ def publish_layers(raw: DataFrame, root: str, raw_db: str = "raw_poi",
         replace_table(step(prev), f"`{curated_db}`.`{name}`", value)
         prev = spark.table(f"`{curated_db}`.`{name}`")
         out.append(_shape(spark, curated_db, name))
-    spark.sql(f"CREATE OR REPLACE VIEW `{curated_db}`.`curated_view` AS SELECT "
-              + ", ".join(f"`{c}`" for c in curate.curated_view(prev.limit(0)).columns)
-              + f" FROM `{curated_db}`.`final`")
-    tag(spark, f"`{curated_db}`.`curated_view`", value, view=True)
+    publish_view(spark, curated_db, value)
     out.append(_shape(spark, curated_db, "curated_view"))
     build_aggregation_layer(spark.table(f"`{curated_db}`.`processed`"), aggregate_db, value)
     out += [_shape(spark, aggregate_db, t) for t in AGGREGATES]
