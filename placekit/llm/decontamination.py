@@ -117,10 +117,10 @@ def _find(windows: ItemWindows) -> Callable[[Iterator[pa.RecordBatch]], Iterator
             covered = np.flatnonzero(np.cumsum(edge[:-1]) > 0)
             cuts = np.searchsorted(covered, words.first)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(words.counts(), pa.int64()),
+                batch.column("doc_id"), batch.column("version"), pa.array(words.counts(), pa.int64()),
                 pa.array([covered[a:b] - f for a, b, f in zip(cuts, cuts[1:], words.first)], pa.list_(pa.int64())),
                 pa.array([sorted({str(windows.ids[i]) for i in found}) for found in items], pa.list_(pa.string())),
-            ], names=["doc_id", "n_words", "hit_words", "items"])
+            ], names=["doc_id", "version", "n_words", "hit_words", "items"])
     return find
 
 
@@ -144,18 +144,23 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(chars // BLOCK_CHARS) + 1
-    schema = "doc_id long, n_words long, hit_words array<long>, items array<string>"
+    schema = "doc_id long, version long, n_words long, hit_words array<long>, items array<string>"
     found = None
     for block in range(blocks):
         windows = ItemWindows(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas(),
                               window_words)
         windows.choose_prefixes(_frequencies(docs, windows.shingles()) if windows.groups else {})
-        part = docs.select("doc_id", "text").mapInArrow(_find(windows), schema)
+        part = (docs.selectExpr("doc_id", "xxhash64(text) as version", "text").mapInArrow(_find(windows), schema)
+                .withColumn("block", F.lit(block)))
         found = part if found is None else found.union(part)
     if blocks == 1:
-        return found
-    merged = found.groupBy("doc_id", "n_words").agg(
+        return found.drop("version", "block")
+    # Rows with the same id and text have the same hits; one of them speaks for all in each block.
+    row = ["doc_id", "version", "n_words"]
+    once = found.groupBy(*row, "block").agg(
+        F.any_value("hit_words").alias("hit_words"), F.any_value("items").alias("items"), F.count("*").alias("rows"))
+    merged = once.groupBy(*row).agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("hit_words")))).alias("hit_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        (F.count("*") / blocks).cast("int").alias("rows"))
-    return merged.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).drop("rows", "row")
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"), F.max("rows").alias("rows"))
+    return (merged.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
+            .select("doc_id", "n_words", "hit_words", "items"))

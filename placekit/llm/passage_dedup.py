@@ -25,6 +25,8 @@ BLOCK_BITS = 16
 # A merged sketch has between 2 ** 20 and 2 ** 27 cells (16 MB) in each of its rows.
 LEAST_BITS, MOST_BITS = 20, 27
 ROWS = 2
+# Tells different texts with one doc_id apart.
+VERSION = "hash(text) as version"
 
 
 def window_anchors(words: Words, hashes: np.ndarray, window_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,34 +58,35 @@ def _cells(runs: np.ndarray, bits: int) -> list[np.ndarray]:
 def repeated_cells(docs: DataFrame, window_words: int, bits: int) -> list[np.ndarray]:
     """For each row of the merged sketch a bit per cell: is its count two or more?"""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((ROWS, 1 << bits), np.uint8)
-        for batch in slices(batches):
+        for batch in slices(batches):  # only cells in use are sent, so memory depends on the slice alone
             words = find_words(batch.column("text"))
             hashes = words.hashes()
             anchors = np.unique(window_anchors(words, hashes, window_words)[1])
             runs = run_hashes(hashes, (window_words + 1) // 2)[anchors]
+            del words, hashes, anchors
             for row, cells in enumerate(_cells(runs, bits)):
-                cell, n = np.unique(cells, return_counts=True)
-                counts[row, cell] = np.minimum(counts[row, cell] + n, 2)
-        for row in range(ROWS):
-            used = np.flatnonzero(counts[row])
-            cuts = np.searchsorted(used, np.arange(0, (1 << bits) + 1, 1 << BLOCK_BITS))
-            blocks = [used[a:b] for a, b in zip(cuts, cuts[1:])]
-            packed = [[(x[counts[row, x] == n] % (1 << BLOCK_BITS)).astype(np.uint16).tobytes() for x in blocks]
-                      for n in (1, 2)]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.arange(len(blocks)) + row * len(blocks), pa.int32()),
-                *(pa.array(x, pa.binary()) for x in packed)], names=["block", "once", "more"])
-
-    def merge(block: pd.DataFrame) -> pd.DataFrame:
+                used, n = np.unique(cells, return_counts=True)
+                if not len(used):
+                    continue
+                blocks = used >> BLOCK_BITS
+                first = np.flatnonzero(np.diff(blocks, prepend=-1))
+                parts = [(x % (1 << BLOCK_BITS)).astype(np.uint16) for x in np.split(used, first[1:])]
+                counts = np.split(n > 1, first[1:])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array((blocks[first] + (row << bits - BLOCK_BITS)).astype(np.int32)),
+                    pa.array([x[~more].tobytes() for x, more in zip(parts, counts)], pa.binary()),
+                    pa.array([x[more].tobytes() for x, more in zip(parts, counts)], pa.binary()),
+                ], names=["block", "once", "more"])
+
+    def merge(key: tuple, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(1 << BLOCK_BITS, np.int64)
-        for once, more in zip(block["once"], block["more"]):
-            counts[np.frombuffer(once, np.uint16)] += 1
-            counts[np.frombuffer(more, np.uint16)] += 2
-        return pd.DataFrame({"block": block["block"][:1], "bits": [np.packbits(counts > 1).tobytes()]})
+        for part in parts:
+            for once, more in zip(part["once"], part["more"]):
+                counts[np.frombuffer(once, np.uint16)] += 1
+                counts[np.frombuffer(more, np.uint16)] += 2
+        yield pd.DataFrame({"block": [key[0]], "bits": [np.packbits(counts > 1).tobytes()]})
 
     merged = (docs.select("text").mapInArrow(sketch, "block int, once binary, more binary")
-              .where("length(once) + length(more) > 0")
               .groupBy("block").applyInPandas(merge, "block int, bits binary"))
     out = np.zeros((ROWS << bits - BLOCK_BITS, (1 << BLOCK_BITS) // 8), np.uint8)
     for block, row in merged.toLocalIterator():  # at most 2 ** MOST_BITS bits a row
@@ -92,7 +95,7 @@ def repeated_cells(docs: DataFrame, window_words: int, bits: int) -> list[np.nda
 
 
 def repeated_windows(docs: DataFrame, window_words: int, bits: int) -> DataFrame:
-    """(doc_id, starts): first words of all windows that also start anywhere else."""
+    """(doc_id, version, starts): first words of all windows that also start anywhere else."""
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window_words, bits))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,20 +125,20 @@ def repeated_windows(docs: DataFrame, window_words: int, bits: int) -> DataFrame
                 pa.array(np.where(speaks, keys, starts.astype(np.uint64)).view(np.int64)),
                 pa.array(np.where(speaks, checks, np.uint64(0)).view(np.int64)),
                 pa.array(n.astype(np.int8)), batch.column("doc_id").take(pa.array(owner)),
-                pa.array((starts - words.first[owner]).astype(np.int32)),
-            ], names=["key", "check", "n", "doc_id", "start"])
+                batch.column("version").take(pa.array(owner)), pa.array((starts - words.first[owner]).astype(np.int32)),
+            ], names=["key", "check", "n", "doc_id", "version", "start"])
 
-    rows = docs.select("doc_id", "text").mapInArrow(
-        candidates, "key long, check long, n byte, doc_id long, start int")
+    rows = docs.selectExpr("doc_id", VERSION, "text").mapInArrow(
+        candidates, "key long, check long, n byte, doc_id long, version int, start int")
     # Windows known to be repeated have check 0 and n 2; they need no company.
     return (rows.withColumn("seen", F.expr("sum(n) over (partition by key, check)")).where("seen > 1")
-            .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
+            .groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts")))
 
 
 def without_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFrame:
     """Removes every word inside a window of words that also starts anywhere else.
 
-    docs needs doc_id (long, unique where not null) and text; other columns are left
+    docs needs doc_id (long) and text; other columns are left
     aside. Words are separated by ASCII white space and compared as they are.
     All copies of a repeated passage go, the first one too, and windows are
     judged on the texts as given. Returns one row per input row: doc_id, text (the words
@@ -143,7 +146,7 @@ def without_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFr
 
     Null and empty texts have no words and give an empty text. Rows without a
     doc_id are compared with the others, but lose nothing themselves. Rows that repeat a document
-    lose all windows. An empty table gives an empty result.
+    lose all windows; different texts with one doc_id each lose their own. An empty table gives an empty result.
 
     The sketch grows with the corpus up to 2 ** MOST_BITS cells a row; in a still larger corpus it
     lets more windows through to the exact grouping, with the same result.
@@ -172,5 +175,5 @@ def without_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFr
                 batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(n_words, pa.int64()),
                 pa.array(n_removed, pa.int64())], names=["doc_id", "text", "n_words", "n_removed"])
 
-    return (docs.select("doc_id", "text").join(starts, "doc_id", "left")
+    return (docs.selectExpr("doc_id", VERSION, "text").join(starts, ["doc_id", "version"], "left")
             .mapInArrow(remove, "doc_id long, text string, n_words long, n_removed long"))

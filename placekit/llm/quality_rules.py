@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placekit.llm.words import find_words, run_hashes, runs_inside, slices, text_buffer
+from placekit.llm.samples import smallest_hashes
 from placekit.session import parquet_store
 
 SYMBOLS = "#*$%&|<>"
@@ -192,8 +193,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 50_00
     counts = store(text_statistics(docs))
     labelled = counts.join(labels.where("quality is not null").select("doc_id", F.col("quality").alias("label")),
                            "doc_id")
-    # Ordering by a hash with a limit keeps the most_labelled smallest of each task only.
-    sample = (labelled.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(most_labelled)
+    sample = (smallest_hashes(labelled, labelled.count(), most_labelled, seed)
               .select((F.col("label") == 1).alias("good"),
                       *(F.expr(f"double({e})").alias(f) for f, e in FEATURES.items())).toPandas())
     return counts.withColumn("good", verdict(learn_rules(sample)))

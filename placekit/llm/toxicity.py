@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placekit.llm.samples import smallest_hashes
 from placekit.llm.words import ALPHANUMERIC, ODD, find_words, found_at, mixed, slices
 
 # Bytes of a word's beginning that are looked at, from the shortest on; None is the whole word.
@@ -82,11 +83,15 @@ def passages(places: np.ndarray, weights: np.ndarray, cost: float) -> list[tuple
 def chance(scores: list[float], words: int, constant: float) -> float:
     """How likely a clean document of so many words has passages with scores like these.
 
-    Takes the least likely of the one, two, three, ... best passages together.
+    Takes the least likely of the one, two, three, ... best passages together. Once a passage
+    scores no more than chance would give, neither it nor any after it can make the text less likely.
     """
     least, total = 1.0, 0.0
-    for r, score in enumerate(sorted(scores, reverse=True)[:50], 1):
-        total += score - math.log(max(constant * words, 1e-9))
+    usual = math.log(max(constant * words, 1e-9))
+    for r, score in enumerate(sorted(scores, reverse=True), 1):
+        if r > 1 and score <= usual:
+            break
+        total += score - usual
         if r == 1:
             least = -math.expm1(-math.exp(min(50.0, -total)))
         elif total > r * (r - 1):  # where the tail formula for sums holds
@@ -186,9 +191,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 15_000
     n, n_toxic = labels.agg(F.count("*"), F.coalesce(F.sum(F.col("toxic").cast("int")), F.lit(0))).first()
     if n_toxic in (0, n):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 1.0, 0.0)
-    by_hash = [F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
-    chosen = (labels.where("toxic").orderBy(*by_hash).limit(most_labelled)
-              .union(labels.where("not toxic").orderBy(*by_hash).limit(most_labelled)))
+    chosen = (smallest_hashes(labels.where("toxic"), n_toxic, most_labelled, seed)
+              .union(smallest_hashes(labels.where("not toxic"), n - n_toxic, most_labelled, seed)))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # 2 * most_labelled rows
 
     def keys_of(rows: DataFrame) -> np.ndarray:

@@ -9,18 +9,20 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_contaminated
-from placekit.llm import language_model
+from placekit.llm import decontamination, language_model
 from placekit.llm.decontamination import benchmark_overlap
 from placekit.llm.language_model import score_texts
 from placekit.llm.license_scan import CREATIVE_COMMONS, TEXTS, scan_licenses
 from placekit.llm.quality_rules import COUNTS, judge_quality, text_statistics
+from placekit.llm.samples import smallest_hashes
 from placekit.llm.source_mixing import TOKENS, mix_sources
 from placekit.llm.token_counts import PATTERN, count_section_tokens, read_ranks
-from placekit.llm.toxicity import _weights, fit_toxicity, passages, score_toxicity
+from placekit.llm.toxicity import _weights, chance, fit_toxicity, passages, score_toxicity
 
 from .conftest import ODD_ROWS, SENTENCE, words
 
@@ -31,12 +33,15 @@ def _prose(rng, n):
     return [rng.choice(SENTENCE) for _ in range(n)]
 
 
-def test_benchmark_overlap_matches_looking_for_every_window(spark, table):
+@pytest.mark.parametrize("block_chars", [decontamination.BLOCK_CHARS, 200])
+def test_benchmark_overlap_matches_looking_for_every_window(spark, table, monkeypatch, block_chars):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", block_chars)
     rng = random.Random(5)
     items = [(f"i{k}", " ".join(_prose(rng, 14))) for k in range(6)]
     items += [("short", "Seven birds!"), ("null", None), (None, "the the"), ("empty", "--"), ("copy", items[0][1])]
     rows = [(k, " ".join(_prose(rng, 9) + items[k % 6][1].upper().split()[k % 5:] + ["seven, BIRDS"] * (k % 2)))
             for k in range(12)] + ODD_ROWS
+    rows += [(1, " ".join(rows[2][1].split()[::-1])), (None, rows[3][1]), (None, rows[3][1])]
 
     def parts(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -117,6 +122,19 @@ def test_toxic_documents_are_found_in_held_out_texts(spark, table):
     assert all(r.score == 0 for r in score_toxicity(table(rows), fit_toxicity(table(rows), labels.limit(0))).collect())
 
 
+def test_sample_holds_the_smallest_hashes(spark):
+    rows = spark.range(5000).withColumnRenamed("id", "doc_id").repartition(9)
+    plain = rows.orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id").limit(200)
+    assert smallest_hashes(rows, 5000, 200, 3).collect() == plain.collect()
+    assert smallest_hashes(rows, 5000, 6000, 3).count() == 5000
+    assert smallest_hashes(rows.limit(0), 0, 10, 3).count() == 0
+
+
+def test_passages_that_chance_explains_change_nothing():
+    assert chance([9.0, 8.0], 1000, 0.01) < chance([9.0], 1000, 0.01)
+    assert chance([9.0, 8.0] + [1.0] * 500, 1000, 0.01) == chance([9.0, 8.0], 1000, 0.01)
+
+
 def test_everyday_words_have_no_toxic_weight_however_many_labels():
     # A tenth of the documents is toxic. Word 1 is in slightly more of them, word 2 in hardly any others.
     for size in (1, 10, 1000):

@@ -81,6 +81,16 @@ def test_repeated_passages_match_counting_every_window(table):
     assert {r.doc_id: (r.text, r.n_words, r.n_removed) for r in found} == expected
 
 
+def test_texts_with_one_id_each_lose_their_own_passages(table):
+    long, short = [f"a{i}" for i in range(90)], [f"b{i}" for i in range(40)]
+    rows = [(1, " ".join(long)), (1, " ".join(short)), (2, " ".join(long[50:])), (3, "c " + " ".join(long[50:])),
+            (None, " ".join(short)), (4, " ".join(short[:34])), (5, "same " * 36), (6, "twice " + "here " * 34),
+            (6, "twice " + "here " * 34)]
+    found = without_repeated_passages(table(rows).repartition(4)).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in found) == [
+        (0, 40, 0), (1, 40, 40), (1, 90, 40), (2, 40, 40), (3, 41, 40), (4, 34, 0), (5, 36, 36), (6, 35, 35), (6, 35, 35)]
+
+
 def test_repeated_lines_keep_their_first_copy(table):
     rows = [(3, "a\nb\nc\nown"), (1, "x\na\nb\nc\nd"), (2, "a\nb\nc\nd"), (4, "r\nr\nr\nr\nr"), (5, "a\nb")] + ODD_ROWS
     docs = table(rows)
