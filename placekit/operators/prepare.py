@@ -49,16 +49,18 @@ def extract_themes(elements: DataFrame, vertices: DataFrame, themes=THEMES,
     outline. Themes match when any listed value occurs in the tag value
     (unanchored, case-sensitive). Repeated element rows count once.
     """
-    tagged = (elements.withColumn("_themes", _theme_hits(themes))
-              .where(F.size("_themes") > 0)
+    def inside(lat, lon):
+        return F.col(lat).between(region.south, region.north) & F.col(lon).between(region.west, region.east)
+
+    # Nodes outside the box are dropped where they are read, before anything is shuffled.
+    tagged = (elements.where((F.col("type") != "node") | inside("lat", "lon"))
+              .withColumn("_themes", _theme_hits(themes)).where(F.size("_themes") > 0)
               .dropDuplicates(["type", "id"]))
     centers = element_centers(vertices.where(F.col("type") != "node"))
     placed = tagged.join(centers, ["type", "id"], "left")
     lat = F.when(F.col("type") == "node", F.col("lat")).otherwise(F.col("center_lat"))
     lon = F.when(F.col("type") == "node", F.col("lon")).otherwise(F.col("center_lon"))
-    placed = (placed.withColumn("osm_lat", lat).withColumn("osm_lon", lon)
-              .where(F.col("osm_lat").between(region.south, region.north)
-                     & F.col("osm_lon").between(region.west, region.east)))
+    placed = placed.withColumn("osm_lat", lat).withColumn("osm_lon", lon).where(inside("osm_lat", "osm_lon"))
     tags = [F.col("tags").getItem(key).alias(col) for col, key in EXTRACT_TAGS]
     return placed.select(
         F.explode("_themes").alias("theme"), F.col("id").alias("osm_id"), "osm_lat", "osm_lon",
