@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from placekit.functions.geo import haversine_km
 from placekit.operators import spatial
-from placekit.operators.nearest import nearest_places
+from placekit.operators.nearest import index_places, nearest_lists, nearest_places
 
 PLACE_SCHEMA = ("poi_id string, name string, category string, data_quality_score int, "
                 "latitude double, longitude double")
@@ -134,3 +134,16 @@ def test_nearby_pois_pushes_box_filter_to_scan(spark, sf0001):
     plan = catalog.nearby_pois(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThanOrEqual(latitude" in plan
     assert "CartesianProduct" not in plan and "PythonUDF" not in plan
+
+
+def test_search_broadcasts_no_copied_rows(spark, capsys):
+    # Places around (10, 20), asked for from the middle of them.
+    places = spark.createDataFrame([(f"p{i}", "n", "A", 1, 10 + i / 1000, 20.0) for i in range(30)],
+                                   "poi_id string, name string, category string, data_quality_score int, latitude double, longitude double")
+    reqs = spark.createDataFrame([(1, 10.0, 20.0, 50.0, "ALL"), (2, -40.0, 20.0, 50.0, "ALL")],
+                                 "request_id long, lat double, lon double, radius_km double, category string")
+    lists = nearest_lists(reqs, index_places(places), 3, ("poi_id",), ("lat",))
+    assert sorted((r.request_id, r.lat, [(p.rank, p.poi_id) for p in r.places]) for r in lists.collect()) == [
+        (1, 10.0, [(1, "p0"), (2, "p1"), (3, "p2")]), (2, -40.0, [])]
+    lists.explain()
+    assert "Broadcast" not in capsys.readouterr().out
