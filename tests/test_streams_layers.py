@@ -38,3 +38,15 @@ def test_publish_twice_same_tables_and_tags(spark, sf0001):
     refreshed = layers.refresh_processed(spark, "t_cur")
     assert refreshed.count() == raw.count()
     assert layers.table_tags(spark, "`t_cur`.`names`") == layers.DEFAULT_TAG
+
+
+def test_small_files_share_a_batch_and_its_state(spark):
+    from placekit.session import work_folder
+    from placekit.streaming import requests_stream as rs
+    work = work_folder(spark, "test-small-files")
+    for n in range(3):  # made-up requests of one session
+        spark.sql(f"""select {n}L request_id, timestamp'2026-03-02 12:0{n}:00' received_at, '/api/recommend' endpoint,
+            '{{"session_id": "s", "history": ["stop {n}"]}}' body""").coalesce(1).write.parquet(f"{work}/log/part={n}")
+    rs.run_history_stream(spark, f"{work}/log/*", f"{work}/out", f"{work}/checkpoint")
+    assert [r.batch for r in spark.read.parquet(f"{work}/out").collect()] == [0]
+    assert [r.history for r in rs.current_histories(spark, f"{work}/out").collect()] == [["stop 2"]]
