@@ -1,11 +1,12 @@
 import math
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from placekit.functions.geo import haversine_km
-from placekit.operators import spatial
+from placekit.operators import nearest, spatial
 from placekit.operators.nearest import index_places, nearest_lists, nearest_places
 
 PLACE_SCHEMA = ("poi_id string, name string, category string, data_quality_score int, "
@@ -147,3 +148,15 @@ def test_search_broadcasts_no_copied_rows(spark, capsys):
         (1, 10.0, [(1, "p0"), (2, "p1"), (3, "p2")]), (2, -40.0, [])]
     lists.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_requests_that_share_a_list_are_answered_in_slices():
+    requests = [{"request_id": n, "lat": 10.0, "lon": 20.0, "reach_km": 5.0} for n in range(250)]
+    places = [{"place_no": n, "latitude": 10 + n / 1000, "longitude": 20.0, "name": f"n{n}"} for n in range(4)]
+    group = pa.RecordBatch.from_pydict({
+        "request": pa.array(requests + [None] * len(places)), "place": pa.array([None] * len(requests) + places)})
+    answers = list(nearest._ranker(2, ["request_id"], ["name"])(iter([group.slice(0, 251), group.slice(251)])))
+    assert [len(a) for a in answers] == [100, 100, 50]
+    rows = [r for a in answers for r in a.to_pylist()]
+    assert [r["request_id"] for r in rows] == list(range(250))
+    assert all([p["name"] for p in r["places"]] == ["n0", "n1"] for r in rows)
