@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from placekit.operators import grounding
 
 # Replies and names below are made up for the tests.
@@ -72,6 +74,23 @@ def test_mentioned_and_lookup(spark):
     assert look == {"oak": (3, "c"), "Oak Cafe Annex": (1, "a")}
 
 
+def test_places_meet_the_mentions_of_their_request_without_a_shuffle(spark, capsys):
+    ranked = ranked_df(spark, [(1, 1, "a", "Oak Cafe", 1.0), (1, 2, "b", "Elm", 2.0), (1, 3, "c", None, 3.0), (2, 1, "b", "Elm", 1.0)])
+    mentions = spark.createDataFrame([(1, 1, "OAK", None), (1, 2, "Elm!", 2.5), (2, 1, "Oak", None)],
+                                     "request_id long, position int, mention string, quoted_km double")
+    lists = {r.request_id: r.mentions for r in grounding.list_mentions(mentions).collect()}
+    rows = spark.createDataFrame([(*r, lists[r.request_id]) for r in ranked.collect()], ranked.schema.add(
+        "mentions", grounding.list_mentions(mentions).schema["mentions"].dataType))
+    found = grounding.mentioned_pois(None, rows)
+    assert sorted((r.request_id, r.rank) for r in found.collect()) == [(1, 1), (1, 2)]
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    listed = rows.groupBy("request_id", "mentions").agg(F.collect_list(F.struct("rank", "poi_id", "name", "distance_km")).alias("places"))
+    for job in (grounding.resolve_mentions, grounding.lookup_names, grounding.mentioned_pois):
+        expected = sorted(job(mentions, ranked).collect())
+        assert sorted(job(None, rows).collect()) == sorted(job(None, listed).collect()) == expected != []
+
+
 def test_contexts_and_prompts(spark):
     ranked = spark.createDataFrame(
         [(1, 2, "b", None, 0, "Shopping", None, None, None, None, None, 2.0),
