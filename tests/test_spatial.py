@@ -1,5 +1,6 @@
 import math
 import random
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pytest
@@ -160,3 +161,23 @@ def test_requests_that_share_a_list_are_answered_in_slices():
     rows = [r for a in answers for r in a.to_pylist()]
     assert [r["request_id"] for r in rows] == list(range(250))
     assert all([p["name"] for p in r["places"]] == ["n0", "n1"] for r in rows)
+
+
+def test_requests_of_different_reach_share_lists_of_places(spark, monkeypatch):
+    chance = random.Random(5)
+
+    def spot():
+        return 44.5 + chance.random() / 10, -93.5 + chance.random() / 10
+    places = places_df(spark, [(f"p{n}", "n", "A", 1, *spot()) for n in range(500)])
+    reqs = requests_df(spark, [(n, *spot(), 2.0 ** (n % 7 - 2), "ALL") for n in range(70)])
+
+    def counter(*_):
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sent = sum(len(b) - b.column("place").null_count for b in batches)
+            yield pa.RecordBatch.from_pydict({"request_id": pa.array([sent], pa.int64()), "places": pa.array([None], answer)})
+        return count
+    answer = pa.list_(pa.struct([("rank", pa.int32()), ("poi_id", pa.string()), ("distance_km", pa.float64())]))
+    monkeypatch.setattr(nearest, "_ranker", counter)
+    sent = nearest_lists(reqs, index_places(places), 1000, ("poi_id",)).agg(F.sum("request_id")).first()[0]
+    # Seven reaches fall on three levels of cells, and each level sends a place about twice at most.
+    assert 500 <= sent <= 3 * 2 * 500
