@@ -181,3 +181,20 @@ def test_requests_of_different_reach_share_lists_of_places(spark, monkeypatch):
     sent = nearest_lists(reqs, index_places(places), 1000, ("poi_id",)).agg(F.sum("request_id")).first()[0]
     # Seven reaches fall on three levels of cells, and each level sends a place about twice at most.
     assert 500 <= sent <= 3 * 2 * 500
+
+
+def test_search_broadcasts_no_row_per_request_and_no_text_keys(spark, monkeypatch):
+    places, plans = places_df(spark, [(f"p{n}", "n", "A", 1, 10 + n / 1000, 20.0) for n in range(30)]), []
+    reqs = requests_df(spark, [(n, 10.0, 20.0, 50.0, "ALL") for n in range(40)])
+    index, parquet_store = index_places(places), nearest.parquet_store
+
+    def recorded(*args):
+        def store(df, keep=parquet_store(*args)):
+            df.collect()  # only then is the plan final
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return keep(df)
+        return store
+    monkeypatch.setattr(nearest, "parquet_store", recorded)
+    assert nearest_lists(reqs, index, 3, ("poi_id",)).where("size(places) = 3").count() == 40
+    broadcast = [line for plan in plans for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert not [line for line in broadcast if "[request_id#" in line or "[kind#" in line]
