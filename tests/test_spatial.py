@@ -198,3 +198,12 @@ def test_search_broadcasts_no_row_per_request_and_no_text_keys(spark, monkeypatc
     assert nearest_lists(reqs, index, 3, ("poi_id",)).where("size(places) = 3").count() == 40
     broadcast = [line for plan in plans for line in plan.splitlines() if "BroadcastHashJoin" in line]
     assert not [line for line in broadcast if "[request_id#" in line or "[kind#" in line]
+
+
+def test_more_places_make_more_tasks(spark, monkeypatch):
+    places = places_df(spark, [(f"p{n}", "n", "A", 1, 10 + n / 1000, 20.0) for n in range(300)])
+    reqs = requests_df(spark, [(n, 10.0 + n / 100, 20.0, 50.0, "ALL") for n in range(20)])
+    monkeypatch.setattr(nearest, "ROWS_PER_TASK", 10, raising=False)
+    lists = nearest_lists(reqs, index_places(places), 3, ("poi_id",))
+    assert lists.rdd.getNumPartitions() >= 32 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert lists.where("size(places) = 3").count() == 20
