Send places only to requests near them in the nearest search

Symptom: next_visit_patterns shuffles far more than it reads, as every place goes to many lists of places.
Evidence: 176 of 363 MB were lists that covered a group's whole cell, also where it has no request; 110 MB were places sent to cell sizes that no request for their kind uses.
Fix: A list covers only the small cells in reach of a request. Places go only to the cell sizes in use by requests for all places or for a category. Results are the same.
Effect: at 1 GB of input CPU 2464 -> 1882 s, shuffle 4.17 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 102 -> 29 s, peak JVM execution memory of a task 906 -> 505 MB; at 6 GB of input CPU 15465 -> 7650 s, shuffle 32.89 -> 18.64 GB, spill 2.10 -> 0.00 GB, read 6.73 -> 6.27 GB, longest task 562 -> 72 s, peak JVM execution memory of a task 1845 -> 638 MB; with hot keys, at 1 GB of input CPU 2510 -> 1988 s, shuffle 4.07 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 93 -> 28 s, peak JVM execution memory of a task 906 -> 573 MB.

@@ -146,10 +146,23 @@ def _list_level(reach_km: Column) -> Column:
     return F.greatest(F.lit(COARSEST), F.least(F.lit(FINEST - FINER), level)).cast("int")
 
 
-def _cells_in_reach(groups: DataFrame) -> DataFrame:
-    """Every group of requests with the cells, FINER levels below its own, that its places can be in, as near_y and near_x."""
-    size, near = _size(F.col("level")), F.col("level") + FINER
-    low, left = F.col("y") * size - 90, F.col("x") * size
+def _parts(placed: DataFrame, key: list[str]) -> DataFrame:
+    """Every group of requests cut into the cells, FINER levels below its own, that hold a request, as own_y and own_x.
+
+    copies tells how many copies of its list the whole group reads.
+    """
+    cell = _with_cells(placed.select("lat", "lon", "reach_km", F.struct(*key).alias("group")), "lat", "lon", F.col("group.level") + FINER)
+    parts = cell.groupBy("group", "level", "y", "x").agg(F.max("reach_km").alias("reach_km"), F.count("*").alias("n"))
+    copies = F.ceil(F.sum("n").over(Window.partitionBy("group")) / SHARED_REQUESTS).cast("int")
+    return parts.select("group.*", F.col("level").alias("near_level"), F.col("y").alias("own_y"), F.col("x").alias("own_x"),
+                        "reach_km", copies.alias("copies"))
+
+
+def _cells_in_reach(parts: DataFrame) -> DataFrame:
+    """Every part of a group with the cells that places in its reach can be in, as near_y and near_x."""
+    near = F.col("near_level")
+    size = _size(near)
+    low, left = F.col("own_y") * size - 90, F.col("own_x") * size
     dlat = lat_half_span_deg(F.col("reach_km")) + 1e-9
     # A circle is widest in degrees where its centre is nearest to a pole.
     dlon = lon_half_span_deg(F.least(F.greatest(F.abs(low), F.abs(low + size)), F.lit(90.0)), F.col("reach_km")) + 1e-9
@@ -160,7 +173,7 @@ def _cells_in_reach(groups: DataFrame) -> DataFrame:
     columns = F.when(dlon.isNull() | (2 * dlon + 2 * size >= 360), F.sequence(F.lit(0).cast("long"), _wrapped(F.lit(-1), near))) \
         .otherwise(F.transform(cells(left - dlon, left + size + dlon), lambda x: _wrapped(x, near)))
     rows = cells(F.greatest(low - dlat + 90, F.lit(0.0)), F.least(low + size + dlat + 90, F.lit(180.0)))
-    return groups.withColumn("near_level", near).withColumn("near_y", F.explode(rows)).withColumn("near_x", F.explode(F.array_distinct(columns)))
+    return parts.withColumn("near_y", F.explode(rows)).withColumn("near_x", F.explode(F.array_distinct(columns)))
 
 
 def _longitude_span(lat: float, lon: float, reach_km: float) -> float:
@@ -251,14 +264,19 @@ def nearest_lists(requests: DataFrame, index: DataFrame, k: int = 1000,
     # A row per request is no table to broadcast, though at 24 bytes a row Spark would do so for some 400,000 requests.
     placed = store(_with_cells(asked.join(sure.hint("merge"), "request_id", "left").withColumn("reach_km", radius), "lat", "lon",
                                _list_level(F.col("reach_km"))))
-    groups = store(placed.groupBy(*key).agg(F.max("reach_km").alias("reach_km"),
-                                            F.ceil(F.count("*") / SHARED_REQUESTS).cast("int").alias("copies")))
-    used = [r[0] + FINER for r in groups.select("level").distinct().collect()]
-    by_cell = _with_cells(found, "latitude", "longitude", F.explode(F.array(*map(F.lit, used)).cast("array<int>"))) \
+    parts = store(_parts(placed, key))
+    used = parts.select((F.col("kind") == "ALL").alias("any_kind"), "near_level").distinct().collect()
+
+    def levels(any_kind: bool) -> Column:
+        return F.array(*(F.lit(r.near_level) for r in used if r.any_kind is any_kind)).cast("array<int>")
+    by_cell = _with_cells(found, "latitude", "longitude", F.explode(F.when(F.col("kind") == "ALL", levels(True)).otherwise(levels(False)))) \
         .withColumnsRenamed({"level": "near_level", "y": "near_y", "x": "near_x"})
-    lists = (_cells_in_reach(groups).hint("merge").join(by_cell, ["kind", "near_level", "near_y", "near_x"])
+    near = ["kind", "near_level", "near_y", "near_x"]
+    # With all parts of a group in one task, the cells that they have in common are dropped before they are sent.
+    cells = _cells_in_reach(parts.repartition(*key)).select(*near, "level", "y", "x", "copies").distinct()
+    lists = (cells.hint("merge").join(by_cell, near)
              .select(*key, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), F.struct(*columns).alias("place")))
-    placed = (placed.join(groups.select(*key, "copies").hint("merge"), key, "left")
+    placed = (placed.join(parts.select(*key, "copies").distinct().hint("merge"), key, "left")
               .select(*key, F.expr("pmod(xxhash64(request_id), copies)").cast("int").alias("copy"),
                       F.struct(*dict.fromkeys(["request_id", "lat", "lon", "reach_km", *request_columns])).alias("request")))
     places = StructType([StructField("rank", IntegerType()), *(index.schema[c] for c in place_columns),
@@ -266,7 +284,7 @@ def nearest_lists(requests: DataFrame, index: DataFrame, k: int = 1000,
     schema = StructType([*(asked.schema[c] for c in request_columns), StructField("places", ArrayType(places))])
     key = [*key, "copy"]
     # Every level in use sends the places again. More rows make more tasks, not larger ones.
-    partitions = max(partitions, math.ceil((asked.count() + len(used) * found.count()) / ROWS_PER_TASK))
+    partitions = max(partitions, math.ceil((asked.count() + len({r.near_level for r in used}) * found.count()) / ROWS_PER_TASK))
     # Adaptive execution would join small inputs in few tasks, but here the work lies in the pairs.
     return (placed.unionByName(lists, allowMissingColumns=True).repartition(partitions, *key).groupBy(*key)
             .applyInArrow(_ranker(k, request_columns, place_columns), schema))

@@ -163,6 +163,18 @@ def test_requests_that_share_a_list_are_answered_in_slices():
     assert all([p["name"] for p in r["places"]] == ["n0", "n1"] for r in rows)
 
 
+def sent_places(monkeypatch, reqs, index) -> int:
+    """How many places the search sends to lists of places, counting each as often as it is sent."""
+    def counter(*_):
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sent = sum(len(b) - b.column("place").null_count for b in batches)
+            yield pa.RecordBatch.from_pydict({"request_id": pa.array([sent], pa.int64()), "places": pa.array([None], answer)})
+        return count
+    answer = pa.list_(pa.struct([("rank", pa.int32()), ("poi_id", pa.string()), ("distance_km", pa.float64())]))
+    monkeypatch.setattr(nearest, "_ranker", counter)
+    return nearest_lists(reqs, index, 1000, ("poi_id",)).agg(F.sum("request_id")).first()[0]
+
+
 def test_requests_of_different_reach_share_lists_of_places(spark, monkeypatch):
     chance = random.Random(5)
 
@@ -171,18 +183,20 @@ def test_requests_of_different_reach_share_lists_of_places(spark, monkeypatch):
     places = places_df(spark, [(f"p{n}", "n", "A", 1, *spot()) for n in range(500)])
     reqs = requests_df(spark, [(n, *spot(), 2.0 ** (n % 7 - 2), "ALL") for n in range(70)])
 
-    def counter(*_):
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sent = sum(len(b) - b.column("place").null_count for b in batches)
-            yield pa.RecordBatch.from_pydict({"request_id": pa.array([sent], pa.int64()), "places": pa.array([None], answer)})
-        return count
-    answer = pa.list_(pa.struct([("rank", pa.int32()), ("poi_id", pa.string()), ("distance_km", pa.float64())]))
-    monkeypatch.setattr(nearest, "_ranker", counter)
-    sent = nearest_lists(reqs, index_places(places), 1000, ("poi_id",)).agg(F.sum("request_id")).first()[0]
+    sent = sent_places(monkeypatch, reqs, index_places(places))
     # Seven reaches fall on three levels of cells, and each level sends a place about twice at most.
     assert 500 <= sent <= 3 * 2 * 500
 
 
+def test_places_near_no_request_are_not_sent(spark, monkeypatch):
+    # Two requests in opposite corners of one cell that is full of places.
+    places = places_df(spark, [(f"p{n}", "n", "A", 1, 44.475 + n // 20 * 0.004, -93.513 + n % 20 * 0.004) for n in range(400)])
+    reqs = requests_df(spark, [(1, 44.475, -93.513, 1.0, "ALL"), (2, 44.551, -93.437, 1.0, "ALL")])
+    index = index_places(places)
+    assert [len(r.places) for r in nearest_lists(reqs, index, 1000, ("poi_id",)).collect()] == [9, 9]
+    assert 0 < sent_places(monkeypatch, reqs, index) < 200
+
+
 def test_search_broadcasts_no_row_per_request_and_no_text_keys(spark, monkeypatch):
     places, plans = places_df(spark, [(f"p{n}", "n", "A", 1, 10 + n / 1000, 20.0) for n in range(30)]), []
     reqs = requests_df(spark, [(n, 10.0, 20.0, 50.0, "ALL") for n in range(40)])
