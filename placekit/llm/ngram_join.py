@@ -172,7 +172,10 @@ def similar_texts(docs: DataFrame, gram_words: int = 5, percent: int = 80, lower
     near = store(marks.join(repeated, "mark").select("set_id").distinct()
                  .join(sets.select("set_id", "set_key", "doc_id", "n"), "set_id"))
     searched = store(_gram_sets(docs.join(near.select("doc_id").distinct(), "doc_id", "left_semi"), gram_words, lower)
-                     .join(near.select("set_key", "set_id", "n"), "set_key").dropDuplicates(["set_id"]))
+                     .join(near.select("set_key", "set_id", "n"), "set_key"))
+    # Only rows with one doc_id can give a set twice. Without such rows its n-grams need not be moved.
+    if searched.count() > near.count():
+        searched = store(searched.dropDuplicates(["set_id"]))
 
     entries = store(_short_lists(searched, percent, store))
     links = store(_similar(_first_links(entries), searched, percent))

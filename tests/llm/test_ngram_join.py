@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from placekit.llm import ngram_join
 from placekit.llm.ngram_join import range_marks, similar_texts, size_classes
 from tests.llm.conftest import ODD_ROWS, words
 
@@ -59,6 +60,25 @@ def test_equals_comparing_all_pairs(spark, table, size, percent):
     assert got == plain_groups(rows, size, percent)
 
 
+def test_ngrams_are_only_moved_to_drop_repeated_rows(spark, table, monkeypatch):
+    plans, parquet_store = [], ngram_join.parquet_store
+
+    def recorded(*args):
+        def store(df, keep=parquet_store(*args)):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return keep(df)
+        return store
+    monkeypatch.setattr(ngram_join, "parquet_store", recorded)
+    chance = random.Random(1)
+    base = [f"w{n}" for n in range(60)]
+    rows = [(n, edited(base, chance, n % 5)) for n in range(30)]
+    assert sorted((tuple(r) for r in similar_texts(table(rows), 3, 80).collect()), key=str) == plain_groups(rows, 3, 80)
+    assert not [plan for plan in plans if "first(grams" in plan]
+    # A row that is there twice is still searched once.
+    assert similar_texts(table(rows + rows[:3]), 3, 80).count() == 33
+    assert [plan for plan in plans if "first(grams" in plan]
+
+
 def test_no_texts(table):
     assert similar_texts(table([])).count() == 0
 
